@@ -27,8 +27,34 @@ def is_missing(c: Column | str, floating: bool = True) -> Column:
 
 def missing_in(df, name: str) -> Column:
     """``is_missing`` for a column of ``df``, NaN-aware only where the type allows."""
+    return F.expr(missing_sql(df, name))
+
+
+def quote(name: str) -> str:
+    """A column name quoted for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_floating(df, name: str) -> bool:
     from pyspark.sql.types import DoubleType, FloatType
-    return is_missing(name, isinstance(df.schema[name].dataType, (DoubleType, FloatType)))
+    return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
+
+
+def missing_sql(df, name: str) -> str:
+    """SQL text of "value is missing" (NULL, or NaN for floating columns)."""
+    q = quote(name)
+    return f"({q} IS NULL OR isnan({q}))" if is_floating(df, name) else f"({q} IS NULL)"
+
+
+def value_sql(df, name: str) -> str:
+    """SQL text of the value with NaN turned into NULL."""
+    q = quote(name)
+    return f"(CASE WHEN isnan({q}) THEN NULL ELSE {q} END)" if is_floating(df, name) else q
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def round_half_away(c: Column | str, digits: int) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import days_to_years, missing_in, round_half_away
+from riskframe.operators.quantiles import exact_medians
 
 # Never-employed marker in DAYS_EMPLOYED.
 NEVER_EMPLOYED_DAYS = 365243
@@ -153,9 +154,9 @@ def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None
 
     The result is one number per column (a bounded statistic, like a fitted
     imputer's surrogate), so it is brought to the driver and used as literals.
+    The medians are computed without holding a column's values in one task.
     """
-    row = df.agg(*[F.median(F.when(~missing_in(df, c), F.col(c))).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
+    return exact_medians(df, cols)
 
 
 def impute_with(df: DataFrame, values: Mapping[str, object], flag: str | None = None) -> DataFrame:

@@ -7,7 +7,14 @@ the document flags) are built from their naming rule.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
+
+_TYPES = {
+    "BIGINT": LongType(), "DOUBLE": DoubleType(), "STRING": StringType(),
+    "BOOLEAN": BooleanType(), "TIMESTAMP_NTZ": TimestampNTZType(),
+}
 
 # The 14 housing measures, each delivered as _AVG, _MODE and _MEDI.
 HOUSING_MEASURES = [
@@ -113,5 +120,9 @@ TABLE_KEY = {
 
 
 def table_schema(name: str) -> StructType:
-    """The declared ``StructType`` of a raw table."""
-    return StructType.fromDDL(TABLE_DDL[name])
+    """The declared ``StructType`` of a raw table (no session needed)."""
+    fields = []
+    for item in TABLE_DDL[name].split(", "):
+        col, typ = item.split(" ")
+        fields.append(StructField(col, _TYPES[typ], True))
+    return StructType(fields)

@@ -37,12 +37,22 @@ def double_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
 
 
+def quote(name: str) -> str:
+    """A column name quoted for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
-    """Replace NaN by NULL in every floating-point column."""
-    cols = double_columns(df)
-    if not cols:
+    """Replace NaN by NULL in every floating-point column.
+
+    Built as one SQL projection so that wide tables cost one call to plan.
+    """
+    doubles = set(double_columns(df))
+    if not doubles:
         return df
-    return df.withColumns({c: nan_to_null_expr(c) for c in cols})
+    return df.selectExpr(*[
+        f"CASE WHEN isnan({quote(c)}) THEN NULL ELSE {quote(c)} END AS {quote(c)}" if c in doubles
+        else quote(c) for c in df.columns])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

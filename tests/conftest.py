@@ -34,6 +34,7 @@ def spark(scratch_dir):
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", os.path.join(scratch_dir, "warehouse"))
         .config("spark.driver.memory", "4g")
         .getOrCreate()
