@@ -77,3 +77,68 @@ def prepare_model_table(features: DataFrame) -> DataFrame:
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table built from the raw tables in ``data_dir``."""
     return prepare_model_table(feature_table(spark, data_dir))
+
+
+def prepare_model_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the model table from the raw tables and store it, replacing the previous one."""
+    from riskframe.sources.store import replace_table
+    return replace_table(model_table(spark, data_dir), "model_table")
+
+
+def _model_table_sql() -> str:
+    rare_org = ", ".join("'" + v + "'" for v in P.RARE_ORGANIZATION_TYPES)
+    rare_income = ", ".join("'" + v + "'" for v in P.RARE_INCOME_TYPES)
+
+    def nf(c):
+        return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+    def years(c, sentinel=None):
+        expr = f"round({c} / -365.0, 1) + 0.0"
+        return f"CASE WHEN {c} = {sentinel} THEN NULL ELSE {expr} END" if sentinel else expr
+
+    return f"""
+a AS (SELECT * FROM application QUALIFY row_number() OVER (PARTITION BY SK_ID_CURR) = 1),
+bur AS (SELECT SK_ID_CURR, count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS bur_cnt_active
+        FROM bureau GROUP BY SK_ID_CURR),
+prv AS (SELECT SK_ID_CURR,
+          count(*) FILTER (WHERE NAME_CONTRACT_TYPE = 'Consumer loans' AND NAME_CONTRACT_STATUS = 'Approved') AS ca,
+          count(*) FILTER (WHERE NAME_CONTRACT_TYPE = 'Revolving loans' AND NAME_CONTRACT_STATUS = 'Refused') AS rr,
+          count(*) FILTER (WHERE NAME_CONTRACT_TYPE = 'Revolving loans' AND NAME_CONTRACT_STATUS = 'Canceled') AS rc,
+          count(*) FILTER (WHERE NAME_CONTRACT_TYPE = 'Cash loans' AND NAME_CONTRACT_STATUS = 'Refused') AS cr
+        FROM previous_application GROUP BY SK_ID_CURR),
+f AS (
+  SELECT a.SK_ID_CURR, a.TARGET,
+         {nf('a.EXT_SOURCE_1')} AS EXT_SOURCE_1, {nf('a.EXT_SOURCE_2')} AS EXT_SOURCE_2,
+         {nf('a.EXT_SOURCE_3')} AS EXT_SOURCE_3,
+         {years('a.DAYS_BIRTH')} AS YEARS_BIRTH, {years('a.DAYS_EMPLOYED', 365243)} AS YEARS_EMPLOYED,
+         {years('a.DAYS_ID_PUBLISH')} AS YEARS_ID_PUBLISH, {years('a.DAYS_REGISTRATION')} AS YEARS_REGISTRATION,
+         {years('a.DAYS_LAST_PHONE_CHANGE')} AS YEARS_LAST_PHONE_CHANGE,
+         CASE WHEN a.FLAG_OWN_CAR = false THEN NULL ELSE {nf('a.OWN_CAR_AGE')} END AS OWN_CAR_AGE,
+         {nf('a.REGION_POPULATION_RELATIVE')} AS REGION_POPULATION_RELATIVE,
+         {nf('a.AMT_CREDIT')} AS AMT_CREDIT, {nf('a.AMT_ANNUITY')} AS AMT_ANNUITY,
+         a.HOUR_APPR_PROCESS_START, a.REGION_RATING_CLIENT_W_CITY,
+         coalesce(bur.bur_cnt_active, 0)::BIGINT AS bur_cnt_active,
+         coalesce(prv.ca, 0)::BIGINT AS prev_cnt_consumer_approved,
+         coalesce(prv.rr, 0)::BIGINT AS prev_cnt_revolving_refused,
+         coalesce(prv.rc, 0)::BIGINT AS prev_cnt_revolving_canceled,
+         coalesce(prv.cr, 0)::BIGINT AS prev_cnt_cash_refused,
+         coalesce(a.OCCUPATION_TYPE, 'Not Provided') AS OCCUPATION_TYPE,
+         CASE WHEN a.ORGANIZATION_TYPE IN ({rare_org}) THEN 'Other' ELSE a.ORGANIZATION_TYPE END AS ORGANIZATION_TYPE,
+         CASE WHEN a.CODE_GENDER = 'XNA' THEN 'F' ELSE a.CODE_GENDER END AS CODE_GENDER,
+         CASE WHEN a.NAME_INCOME_TYPE IN ({rare_income}) THEN 'Other' ELSE a.NAME_INCOME_TYPE END AS NAME_INCOME_TYPE,
+         CASE WHEN a.NAME_FAMILY_STATUS = 'Unknown' THEN 'Married' ELSE a.NAME_FAMILY_STATUS END AS NAME_FAMILY_STATUS,
+         a.NAME_HOUSING_TYPE, a.NAME_CONTRACT_TYPE, a.NAME_EDUCATION_TYPE,
+         a.REG_CITY_NOT_WORK_CITY, a.REG_CITY_NOT_LIVE_CITY, a.FLAG_DOCUMENT_3, a.FLAG_DOCUMENT_6,
+         a.FLAG_WORK_PHONE, a.FLAG_PHONE, a.FLAG_OWN_CAR::BIGINT AS FLAG_OWN_CAR,
+         (CASE WHEN bur.SK_ID_CURR IS NULL THEN 0 ELSE 1 END)::BIGINT AS bur_has_history,
+         (CASE WHEN prv.SK_ID_CURR IS NULL THEN 0 ELSE 1 END)::BIGINT AS prev_has_history
+  FROM a LEFT JOIN bur USING (SK_ID_CURR) LEFT JOIN prv USING (SK_ID_CURR)),
+med AS (SELECT median(YEARS_LAST_PHONE_CHANGE) AS m_phone, median(AMT_ANNUITY) AS m_annuity FROM f),
+mt AS (SELECT f.* REPLACE (coalesce(f.YEARS_LAST_PHONE_CHANGE, med.m_phone) AS YEARS_LAST_PHONE_CHANGE,
+                           coalesce(f.AMT_ANNUITY, med.m_annuity) AS AMT_ANNUITY)
+       FROM f, med)"""
+
+
+# SQL CTEs (a, bur, prv, f, med, mt) that build the model table as ``mt``.
+MODEL_TABLE_CTE = _model_table_sql()
+PREPARE_MODEL_TABLE_SQL = "WITH " + MODEL_TABLE_CTE + "\nSELECT " + ", ".join(P.MODEL_TABLE_COLUMNS) + " FROM mt"
