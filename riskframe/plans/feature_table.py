@@ -142,3 +142,62 @@ mt AS (SELECT f.* REPLACE (coalesce(f.YEARS_LAST_PHONE_CHANGE, med.m_phone) AS Y
 # SQL CTEs (a, bur, prv, f, med, mt) that build the model table as ``mt``.
 MODEL_TABLE_CTE = _model_table_sql()
 PREPARE_MODEL_TABLE_SQL = "WITH " + MODEL_TABLE_CTE + "\nSELECT " + ", ".join(P.MODEL_TABLE_COLUMNS) + " FROM mt"
+
+
+def _feature_table_sql() -> str:
+    """SQL CTEs building the full feature table as ``ft`` (same columns as build_feature_table)."""
+    from riskframe.operators.history import PREVIOUS_CONTRACT_TYPES, PREVIOUS_DECISIONS
+    from riskframe.sources.schemas import table_schema
+    cols = []
+    for f in table_schema("application").fields:
+        name, typ = f.name, f.dataType.simpleString()
+        if name in P.HOUSING_COLUMNS:
+            continue
+        v = f"CASE WHEN isnan(a.{name}) THEN NULL ELSE a.{name} END" if typ == "double" else f"a.{name}"
+        if name in P.DAYS_COLUMNS:
+            y = name.replace("DAYS_", "YEARS_", 1)
+            expr = f"round(a.{name} / -365.0, 1) + 0.0"
+            if name in P.NEVER_EMPLOYED:
+                expr = f"CASE WHEN a.{name} = {P.NEVER_EMPLOYED[name]} THEN NULL ELSE {expr} END"
+            cols.append(f"{expr} AS {y}")
+        elif name in P.BOOLEAN_FLAGS:
+            cols.append(f"a.{name}::BIGINT AS {name}")
+        elif name in P.ENQUIRY_COLUMNS:
+            cols.append(f"coalesce({v}, 0) AS {name}")
+        elif name == "OCCUPATION_TYPE":
+            cols.append(f"coalesce(a.{name}, 'Not Provided') AS {name}")
+        elif name == "OWN_CAR_AGE":
+            cols.append(f"CASE WHEN a.FLAG_OWN_CAR = false THEN NULL ELSE {v} END AS {name}")
+        else:
+            cols.append(f"{v} AS {name}")
+    b = "CASE WHEN isnan(AMT_CREDIT_MAX_OVERDUE) THEN NULL ELSE AMT_CREDIT_MAX_OVERDUE END"
+    d = "CASE WHEN isnan(AMT_CREDIT_SUM_DEBT) THEN NULL ELSE AMT_CREDIT_SUM_DEBT END"
+    bur = (f"SELECT SK_ID_CURR, count(*) FILTER (WHERE CREDIT_ACTIVE = 'Closed') AS bur_cnt_closed, "
+           f"count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS bur_cnt_active, "
+           f"count(*) FILTER (WHERE CREDIT_ACTIVE = 'Sold') AS bur_cnt_sold, "
+           f"count(*) FILTER (WHERE CREDIT_ACTIVE = 'Bad debt') AS bur_bad_debt_count, "
+           f"coalesce(sum({b}), 0) AS bur_sum_max_overdue, coalesce(max({b}), 0) AS bur_max_single_overdue, "
+           f"coalesce(sum({d}), 0) AS bur_sum_debt FROM bureau GROUP BY SK_ID_CURR")
+    cells = ", ".join(
+        f"count(*) FILTER (WHERE NAME_CONTRACT_TYPE = '{tt}' AND NAME_CONTRACT_STATUS = '{st}') AS prev_cnt_{t}_{s}"
+        for t, tt in PREVIOUS_CONTRACT_TYPES.items() for s, st in PREVIOUS_DECISIONS.items())
+    prv = f"SELECT SK_ID_CURR, {cells} FROM previous_application GROUP BY SK_ID_CURR"
+    bcols = ["bur_cnt_closed", "bur_cnt_active", "bur_cnt_sold", "bur_bad_debt_count"]
+    bamts = ["bur_sum_max_overdue", "bur_max_single_overdue", "bur_sum_debt"]
+    pcols = [f"prev_cnt_{t}_{s}" for t in PREVIOUS_CONTRACT_TYPES for s in PREVIOUS_DECISIONS]
+    cols += [f"coalesce(fb.{c}, 0)::BIGINT AS {c}" for c in bcols]
+    cols += [f"coalesce(fb.{c}, 0)::DOUBLE AS {c}" for c in bamts]
+    cols += [f"coalesce(fp.{c}, 0)::BIGINT AS {c}" for c in pcols]
+    cols += ["(CASE WHEN fb.SK_ID_CURR IS NULL THEN 0 ELSE 1 END)::BIGINT AS bur_has_history",
+             "(CASE WHEN fp.SK_ID_CURR IS NULL THEN 0 ELSE 1 END)::BIGINT AS prev_has_history",
+             "(CASE WHEN a.AMT_REQ_CREDIT_BUREAU_YEAR IS NULL OR isnan(a.AMT_REQ_CREDIT_BUREAU_YEAR) "
+             "THEN 1 ELSE 0 END)::BIGINT AS AMT_REQ_CREDIT_BUREAU_flag_na"]
+    return (f"fa AS (SELECT * FROM application QUALIFY row_number() OVER (PARTITION BY SK_ID_CURR) = 1),\n"
+            f"fb AS ({bur}),\nfp AS ({prv}),\n"
+            f"ft AS (SELECT {', '.join(cols)} FROM fa a LEFT JOIN fb USING (SK_ID_CURR) "
+            f"LEFT JOIN fp USING (SK_ID_CURR))")
+
+
+# SQL CTEs (fa, fb, fp, ft) that build the feature table as ``ft``.
+FEATURE_TABLE_CTE = _feature_table_sql()
+BUILD_FEATURE_TABLE_SQL = "WITH " + FEATURE_TABLE_CTE + "\nSELECT * FROM ft"
