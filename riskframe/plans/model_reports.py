@@ -17,6 +17,7 @@ from riskframe.operators import segments as G
 from riskframe.plans import preset as P
 from riskframe.plans import training as T
 from riskframe.plans.feature_table import MODEL_TABLE_CTE, model_table
+from riskframe.plans.loading import CSV_OPTIONS
 from riskframe.sources.store import replace_table
 
 KEY, LABEL = P.KEY, P.LABEL
@@ -101,7 +102,7 @@ def train_default_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen boosted-tree model's prediction table, written as CSV with a header row."""
     preds = T.trees_run(spark, data_dir).table("predictions")
-    return replace_table(preds, "model_predictions", fmt="csv", options={"header": "true"})
+    return replace_table(preds, "model_predictions", fmt="csv", options=CSV_OPTIONS)
 
 
 def segment_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
