@@ -21,9 +21,9 @@ with ``rho``).
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(200)
 _GRID_LIMIT = 5.0
@@ -33,8 +33,16 @@ def _phi(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.vectorize(math.erf)(x / math.sqrt(2.0)))
 
 
-@lru_cache(maxsize=4096)
+_GRIDS: dict = {}
+
+
 def _grid(r: int, k: int):
+    if (r, k) not in _GRIDS:
+        _GRIDS[(r, k)] = _make_grid(r, k)
+    return _GRIDS[(r, k)]
+
+
+def _make_grid(r: int, k: int):
     xs = np.linspace(-_GRID_LIMIT, _GRID_LIMIT, r + 1)
     ys = np.linspace(-_GRID_LIMIT, _GRID_LIMIT, k + 1)
     px, py = np.diff(_phi(xs)), np.diff(_phi(ys))
@@ -95,8 +103,7 @@ def phik_from_chi2(r: int, k: int, n: int, chi2: float, tol: float = 1e-7) -> fl
     return 0.5 * (lo + hi)
 
 
-def phik_series(r, k, n, chi2):
-    """Vectorised over pandas Series (used inside an Arrow-batched UDF)."""
-    import pandas as pd
+def phik_series(r: pd.Series, k: pd.Series, n: pd.Series, chi2: pd.Series) -> pd.Series:
+    """Phi-k for each row of four aligned Series (the body of an Arrow-batched UDF)."""
     out = [phik_from_chi2(a, b, c, d) for a, b, c, d in zip(r, k, n, chi2)]
     return pd.Series(out, dtype="float64")

@@ -14,13 +14,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from riskframe.functions.expressions import quote, sql_string
-from riskframe.functions.phik import phik_series
+from riskframe.functions import phik as phik_module
 
 
 def _is_numeric(df: DataFrame, c: str) -> bool:
@@ -100,13 +100,14 @@ def chi_square(cells: DataFrame) -> DataFrame:
     ).select(*pair, "n", "r", "k", (F.col("n") * (F.col("_s") - F.lit(1.0))).alias("chi2"))
 
 
-def _phik_from_columns(r: pd.Series, k: pd.Series, n: pd.Series, chi2: pd.Series) -> pd.Series:
-    return phik_series(r, k, n, chi2)
-
-
 def with_phik(stats: DataFrame) -> DataFrame:
-    """Add ``phik`` from ``r, k, n, chi2`` (one small solve per pair, Arrow-batched)."""
-    phik_udf = F.pandas_udf(_phik_from_columns, "double")
+    """Add ``phik`` from ``r, k, n, chi2`` (one small solve per pair, Arrow-batched).
+
+    The solver module is shipped to the Python workers with the function, so
+    they need nothing installed beyond NumPy and pandas.
+    """
+    cloudpickle.register_pickle_by_value(phik_module)
+    phik_udf = F.pandas_udf(phik_module.phik_series, "double")
     return stats.withColumn("phik", phik_udf("r", "k", "n", "chi2"))
 
 
