@@ -8,7 +8,7 @@ results in plain SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import segments as G
@@ -199,3 +199,33 @@ WHERE risk_segment IS NOT NULL GROUP BY risk_segment"""
 
 # Exact quartiles used to check the approximate ones (within 1% of rank).
 SEGMENT_QUARTILES_EXACT_SQL = SEGMENT_BOX_STATS_SQL
+
+
+def segment_tier_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How applicants move between tiers under the two delivered models.
+
+    One row per (tier under the boosted-tree model, tier under the logistic
+    model) for applicants with a tier under both: applicants, their share of
+    those applicants, and whether the tier is unchanged.
+    """
+    gbt = applicant_tiers(spark, data_dir, P.GBT_MODEL).select(P.KEY, F.col("risk_segment").alias("gbt_segment"))
+    logit = applicant_tiers(spark, data_dir, P.LOGIT_MODEL).select(P.KEY, F.col("risk_segment").alias("logit_segment"))
+    both = gbt.join(logit, P.KEY, "inner").where(
+        F.col("gbt_segment").isNotNull() & F.col("logit_segment").isNotNull())
+    counts = both.groupBy("gbt_segment", "logit_segment").agg(F.count(F.lit(1)).alias("applicants"))
+    return counts.select(
+        "gbt_segment", "logit_segment", "applicants",
+        (F.lit(100.0) * F.col("applicants") / F.sum("applicants").over(Window.partitionBy())).alias("pct"),
+        (F.col("gbt_segment") == F.col("logit_segment")).alias("same_tier"))
+
+
+SEGMENT_TIER_STABILITY_SQL = f"""WITH {CURRENT_SCORES_CTE},
+ap AS (SELECT DISTINCT SK_ID_CURR FROM application),
+t AS (SELECT SK_ID_CURR, model_name, {TIER_CASE} AS seg FROM cur),
+g AS (SELECT ap.SK_ID_CURR, tg.seg AS gbt_segment, tl.seg AS logit_segment FROM ap
+      JOIN t tg ON tg.SK_ID_CURR = ap.SK_ID_CURR AND tg.model_name = 'gbt_2026_03'
+      JOIN t tl ON tl.SK_ID_CURR = ap.SK_ID_CURR AND tl.model_name = 'logit_2026_03'
+      WHERE tg.seg IS NOT NULL AND tl.seg IS NOT NULL)
+SELECT gbt_segment, logit_segment, count(*)::BIGINT AS applicants,
+       100.0 * count(*) / sum(count(*)) OVER () AS pct, gbt_segment = logit_segment AS same_tier
+FROM g GROUP BY gbt_segment, logit_segment"""

@@ -79,3 +79,10 @@ def test_mode_and_crosstab_small_cases(spark):
     ct = spark.createDataFrame([("x", "F"), ("x", "M"), ("x", None), ("y", "F")], "risk_segment string, g string")
     got = {r.risk_segment: (r.pct_f, r.pct_m) for r in G.crosstab_shares(ct, "g", ["F", "M"]).collect()}
     assert got == {"x": (50.0, 50.0), "y": (100.0, 0.0)}
+
+
+def test_added_reports_match_sql(spark, sf01, odd_dir):
+    from riskframe.plans import score_reports as S
+    for d in (sf01, odd_dir):
+        assert_same_rows(R.segment_tier_stability(spark, d), R.SEGMENT_TIER_STABILITY_SQL, d)
+        assert_same_rows(S.score_drift_by_month(spark, d), S.SCORE_DRIFT_BY_MONTH_SQL, d)
