@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import days_to_years, missing_in, round_half_away
+from riskframe.operators.joins import is_small
 from riskframe.operators.quantiles import exact_medians
 
 # Never-employed marker in DAYS_EMPLOYED.
@@ -135,15 +136,16 @@ def collapse_rare(df: DataFrame, cols: Sequence[str], min_count: int = 500,
                   other: str = "Other") -> DataFrame:
     """Merge rarely seen levels into ``other`` by a minimum row count.
 
-    The level map has one row per distinct level, so it is broadcast; its
-    size is bounded by the columns' cardinality, not by the rows.
+    The map holds one row per rare level; it is broadcast when its counted
+    size is within the broadcast bound and shuffle-joined otherwise.
     """
-    mapping = rare_level_map(df, cols, min_count, other).where(F.col("mapped_value") != F.col("value"))
+    mapping = rare_level_map(df, cols, min_count, other).where(F.col("mapped_value") != F.col("value")).cache()
+    small = is_small(mapping)
     out = df
     for c in cols:
         m = (mapping.where(F.col("column_name") == F.lit(c))
              .select(F.col("value").alias(f"_rare_{c}"), F.lit(True).alias(f"_is_rare_{c}")))
-        out = (out.join(F.broadcast(m), out[c] == m[f"_rare_{c}"], "left")
+        out = (out.join(F.broadcast(m) if small else m, out[c] == m[f"_rare_{c}"], "left")
                .withColumn(c, F.when(F.col(f"_is_rare_{c}"), F.lit(other)).otherwise(F.col(c)))
                .drop(f"_rare_{c}", f"_is_rare_{c}"))
     return out
