@@ -75,7 +75,7 @@ def excess_ratio(r: int, k: int, rho: float) -> float:
     return float(np.sum(cell ** 2 / p0)) / s1
 
 
-def phik_from_chi2(r: int, k: int, n: int, chi2: float, tol: float = 1e-7) -> float | None:
+def phik_from_chi2(r: int, k: int, n: int, chi2: float, tol: float = 1e-6) -> float | None:
     """Phi-k of an ``r x k`` table with ``n`` rows and Pearson chi-square ``chi2``.
 
     None when either side has fewer than two levels; 0 at or below the

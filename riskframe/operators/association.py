@@ -72,13 +72,27 @@ def _value(df: DataFrame, c: str) -> str:
 
 
 def pair_cells(levels: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Occupied cells of every pair's contingency table: ``col_a, col_b, la, lb, o``."""
-    structs = ", ".join(
-        f"named_struct('col_a', {sql_string(a)}, 'col_b', {sql_string(b)}, 'la', {quote(a)}, 'lb', {quote(b)})"
-        for a, b in pairs)
-    stacked = levels.selectExpr(f"inline(array({structs}))").where(
-        F.col("la").isNotNull() & F.col("lb").isNotNull())
-    return stacked.groupBy("col_a", "col_b", "la", "lb").agg(F.count(F.lit(1)).alias("o"))
+    """Occupied cells of every pair's contingency table: ``col_a, col_b, la, lb, o``.
+
+    Each row's levels go into one array, and a ``transform`` over the pair
+    indices emits one ``(pair, la, lb)`` record per pair.  The expression
+    stays the same size however many pairs there are, so it compiles into
+    whole-stage code even for hundreds of pairs.
+    """
+    cols = sorted({c for p in pairs for c in p})
+    pos = {c: i + 1 for i, c in enumerate(cols)}
+    left = ", ".join(str(pos[a]) for a, _ in pairs)
+    right = ", ".join(str(pos[b]) for _, b in pairs)
+    values = ", ".join(quote(c) for c in cols)
+    stacked = levels.selectExpr(f"array({values}) AS _lv").selectExpr(
+        f"inline(transform(arrays_zip(array({left}), array({right})), "
+        f"(p, i) -> named_struct('pair', i, 'la', _lv[p['0'] - 1], 'lb', _lv[p['1'] - 1])))")
+    cells = (stacked.where(F.col("la").isNotNull() & F.col("lb").isNotNull())
+             .groupBy("pair", "la", "lb").agg(F.count(F.lit(1)).alias("o")))
+    names_a = ", ".join(sql_string(a) for a, _ in pairs)
+    names_b = ", ".join(sql_string(b) for _, b in pairs)
+    return cells.selectExpr(f"element_at(array({names_a}), pair + 1) AS col_a",
+                            f"element_at(array({names_b}), pair + 1) AS col_b", "la", "lb", "o")
 
 
 def chi_square(cells: DataFrame) -> DataFrame:
