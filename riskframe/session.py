@@ -84,3 +84,18 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once rather than once for the count and once for the write; the cache is
+    released as soon as the checkpoint exists.
+    """
+    from pyspark import StorageLevel
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
