@@ -62,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         seen = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if seen == mark or not seen[0]:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
-                links.select("low", "low").distinct())
+            return links.select(F.inline(F.array(*(
+                F.struct(F.col(c).alias("node"), F.col("low").alias("component")) for c in ("high", "low"))))).distinct()
         mark = seen
         links = _small_star(_large_star(links)).checkpoint()
