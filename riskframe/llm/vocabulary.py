@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -58,27 +59,31 @@ def _strings(data: bytes, sizes: bytes) -> pa.Array:
 
 
 def _block_rows(block: int, parts: list, buckets: int) -> pa.RecordBatch:
+    """One row with the texts of a block, and one for each bucket with the words that it's asked for.
+
+    Words are numbered from the most frequent on, which keeps the texts small.
+    The first row has the bucket of every word in ``sizes``.
+    """
     ids, counts, words = zip(*parts)
     coded = pa.chunked_array(words).unify_dictionaries()
-    vocabulary = coded.chunk(0).dictionary
     codes = np.concatenate([c.indices.to_numpy() for c in coded.chunks])
-    ids = pa.chunked_array(ids)
-    missing = ids.is_null().to_numpy()
-    values = ids.fill_null(0).to_numpy()
-    rows = [(block, None, packed(np.stack([values, missing]).ravel()), packed(np.concatenate(counts).astype("<i8")),
-             packed(codes.astype("<u4")), None, None)]
-    buffer = vocabulary.buffers()
-    offsets = np.frombuffer(buffer[1], np.int32, len(vocabulary) + 1, vocabulary.offset * 4)
+    order = np.argsort(-np.bincount(codes, minlength=len(coded.chunk(0).dictionary)), kind="stable")
+    vocabulary = coded.chunk(0).dictionary.take(pa.array(order))
+    number = np.empty(len(order), "<u4")
+    number[order] = np.arange(len(order))
     bucket = _buckets(vocabulary, buckets)
+    ids = pa.chunked_array(ids)
+    keys = np.stack([ids.fill_null(0).to_numpy(), ids.is_null().to_numpy()])
+    rows = [(block, None, packed(keys.ravel()), packed(np.concatenate(counts).astype("<i8")),
+             packed(number[codes]), None, packed(bucket))]
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for i in range(buckets):
         chosen = vocabulary.take(pa.array(order[cuts[i]:cuts[i + 1]]))
         if len(chosen):
-            text = "".join(chosen.to_pylist()).encode()
-            sizes = np.diff(offsets)[order[cuts[i]:cuts[i + 1]]]
-            rows.append((block, i, None, None, packed(order[cuts[i]:cuts[i + 1]].astype("<u4")),
-                         zstandard.compress(text, 3), packed(sizes.astype("<i4"))))
+            sizes = pc.binary_length(chosen).to_numpy().astype("<i4")
+            rows.append((block, i, None, None, None,
+                         zstandard.compress("".join(chosen.to_pylist()).encode(), 3), packed(sizes)))
     names = [c.split()[0] for c in ROWS.split(", ")]
     kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 5]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
@@ -86,7 +91,7 @@ def _block_rows(block: int, parts: list, buckets: int) -> pa.RecordBatch:
 
 def _buckets(vocabulary: pa.Array, buckets: int) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w) % buckets for w in vocabulary.to_pylist()),
-                       np.int64, len(vocabulary))
+                       "<u4", len(vocabulary))
 
 
 def _to_blocks(split: Splitter, buckets: int, block_bytes: int):
@@ -122,7 +127,7 @@ def _encode_bucket(encoder: Callable[[], Encoder]):
             counts.append(packed(sizes[codes].astype("<i4")))
         nothing = pa.nulls(len(table), pa.binary())
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "doc_ids": nothing,
-                         "counts": nothing, "codes": table.column("codes"), "words": pa.array(words, pa.binary()),
+                         "counts": nothing, "codes": nothing, "words": pa.array(words, pa.binary()),
                          "sizes": pa.array(counts, pa.binary())})
 
     return run
@@ -130,24 +135,27 @@ def _encode_bucket(encoder: Callable[[], Encoder]):
 
 def _assemble(table: pa.Table) -> pa.Table:
     """The ids of every text of one block, by position."""
-    rows = table.to_pylist()
+    rows = table.select(["bucket", "doc_ids", "counts", "codes", "words", "sizes"]).to_pylist()
     own = next(r for r in rows if r["bucket"] is None)
-    answers = [r for r in rows if r["bucket"] is not None]
-    counts, codes = unpacked(own["counts"], "<i8"), unpacked(own["codes"], "<u4")
-    known = [(unpacked(r["codes"], "<u4"), unpacked(r["sizes"], "<i4"), unpacked(r["words"], "<u4")) for r in answers]
-    flat = np.concatenate([k[2] for k in known]) if known else np.empty(0, "<u4")
-    n = sum(len(k[0]) for k in known)
-    starts, sizes = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    at = 0
-    for words, lengths, ids in known:
-        sizes[words] = lengths
-        starts[words] = at + np.cumsum(lengths) - lengths
-        at += len(ids)
-    ends = np.concatenate([[0], np.cumsum(sizes[codes])])[np.concatenate([[0], np.cumsum(counts)])]
-    ids = flat[spread(starts[codes], sizes[codes])]
+    answers = sorted((r for r in rows if r["bucket"] is not None), key=lambda r: r["bucket"])
+    order = np.argsort(unpacked(own["sizes"], "<u4"), kind="stable")
+    flat = np.concatenate([np.empty(0, "<u4"), *(unpacked(r["words"], "<u4") for r in answers)])
+    lengths = np.concatenate([np.empty(0, "<i4"), *(unpacked(r["sizes"], "<i4") for r in answers)])
+    starts, sizes = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    starts[order], sizes[order] = np.cumsum(lengths, dtype=np.int64) - lengths, lengths
+    codes = unpacked(own["codes"], "<u4")
+    ends = np.concatenate([[0], np.cumsum(unpacked(own["counts"], "<i8"))])
+    texts, at = [], 0
+    while at < len(ends) - 1:  # some texts at a time, to keep the indices small
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + 300_000, side="right")) - 1)
+        words = codes[ends[at]:ends[stop]]
+        ids = flat[spread(starts[words], sizes[words])]
+        offsets = 4 * np.concatenate([[0], np.cumsum(sizes[words])])[ends[at:stop + 1] - ends[at]]
+        texts.append(pa.Array.from_buffers(pa.binary(), stop - at, [
+            None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]))
+        at = stop
     keys, missing = unpacked(own["doc_ids"], "<i8").reshape(2, -1)
-    texts = pa.array([ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
-    return pa.table({"doc_id": pa.array(keys, mask=missing.astype(bool)), "ids": texts})
+    return pa.table({"doc_id": pa.array(keys, mask=missing.astype(bool)), "ids": pa.chunked_array(texts, pa.binary())})
 
 
 def encode_words(docs: DataFrame, split: Splitter, encoder: Callable[[], Encoder],
