@@ -24,7 +24,7 @@ from riskframe.llm.text import pieces
 from riskframe.session import checkpoint_root
 
 # Text bytes of one block; a longer text forms a block of its own.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 ROWS = "block long, bucket int, doc_ids binary, counts binary, codes binary, words binary, sizes binary"
 
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -61,16 +61,18 @@ def _strings(data: bytes, sizes: bytes) -> pa.Array:
 def _block_rows(block: int, parts: list, buckets: int) -> pa.RecordBatch:
     """One row with the texts of a block, and one for each bucket with the words that it's asked for.
 
-    Words are numbered from the most frequent on, which keeps the texts small.
+    Words are numbered from the most frequent on, which keeps the texts small,
+    and those met once come last, in order, so that 0 can stand for each of them.
     The first row has the bucket of every word in ``sizes``.
     """
     ids, counts, words = zip(*parts)
     coded = pa.chunked_array(words).unify_dictionaries()
     codes = np.concatenate([c.indices.to_numpy() for c in coded.chunks])
-    order = np.argsort(-np.bincount(codes, minlength=len(coded.chunk(0).dictionary)), kind="stable")
+    uses = np.bincount(codes, minlength=len(coded.chunk(0).dictionary))
+    order = np.argsort(-uses, kind="stable")
     vocabulary = coded.chunk(0).dictionary.take(pa.array(order))
     number = np.empty(len(order), "<u4")
-    number[order] = np.arange(len(order))
+    number[order] = np.where(uses[order] > 1, np.arange(1, len(order) + 1), 0)
     bucket = _buckets(vocabulary, buckets)
     ids = pa.chunked_array(ids)
     keys = np.stack([ids.fill_null(0).to_numpy(), ids.is_null().to_numpy()])
@@ -143,7 +145,9 @@ def _assemble(table: pa.Table) -> pa.Table:
     lengths = np.concatenate([np.empty(0, "<i4"), *(unpacked(r["sizes"], "<i4") for r in answers)])
     starts, sizes = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
     starts[order], sizes[order] = np.cumsum(lengths, dtype=np.int64) - lengths, lengths
-    codes = unpacked(own["codes"], "<u4")
+    codes = unpacked(own["codes"], "<u4").astype(np.int64) - 1
+    once = np.flatnonzero(codes < 0)
+    codes[once] = len(order) - len(once) + np.arange(len(once))
     ends = np.concatenate([[0], np.cumsum(unpacked(own["counts"], "<i8"))])
     texts, at = [], 0
     while at < len(ends) - 1:  # some texts at a time, to keep the indices small
