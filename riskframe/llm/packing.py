@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskframe.llm.text import pieces, split_words
+from riskframe.llm.text import split_words
 from riskframe.llm.vocabulary import encode_words
 from riskframe.session import checkpoint_root
 
@@ -28,8 +28,24 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.vocabulary.take(pa.array(words.codes)), words.counts
 
 
-def word_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Token ids by a tokenizer that drops white space, so that each word can be encoded by itself."""
+def _cut(encoded: pa.Table, capacity: int, end_id: int) -> pa.Table:
+    end = np.array([end_id], "<u4").tobytes()
+    rows = []
+    for doc, ids in zip(encoded.column("doc_id").to_pylist(), encoded.column("ids")):
+        ids = ids.as_py() + end
+        for i, at in enumerate(range(0, len(ids), 4 * capacity)):
+            own = ids[at:at + 4 * capacity]
+            rows.append((doc, i, at // 4, len(own) // 4, zlib.crc32(own)))
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [c.split()[0] for c in PIECES.split(", ")])
+
+
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+    """The tokens of every document, in pieces of at most ``capacity``: one row per piece.
+
+    The tokenizer must drop white space, so that each word can be encoded by
+    itself. Every document ends with ``end_id``; null texts hold nothing else.
+    """
     with open(tokenizer_path, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -44,25 +60,7 @@ def word_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
         return encode
 
-    return encode_words(docs, _words, encoder)
-
-
-def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """End every document with ``end_id`` and cut those over ``capacity`` tokens: one row per piece."""
-    def run(batches):
-        end = np.array([end_id], "<u4").tobytes()
-        names = [c.split()[0] for c in PIECES.split(", ")]
-        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-        for part in pieces(batches, "ids"):
-            rows = []
-            for doc, ids in zip(part.column("doc_id").to_pylist(), part.column("ids").to_pylist()):
-                ids += end
-                for i, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at:at + 4 * capacity]
-                    rows.append((doc, i, at // 4, len(own) // 4, zlib.crc32(own)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-    return encoded.mapInArrow(run, PIECES)
+    return encode_words(docs, _words, encoder, lambda ids: _cut(ids, capacity, end_id), PIECES)
 
 
 class Bins:
@@ -194,7 +192,7 @@ def pack_pieces(cut: DataFrame, capacity: int = CAPACITY, group_pieces: int = GR
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's pieces and their places in the sequences; null texts count as empty."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_pieces(cut_pieces(word_ids(docs, f"{folder}/word_bpe_49k.json")))
+    return pack_pieces(token_pieces(docs, f"{folder}/word_bpe_49k.json"))
 
 
 def packing_plan(spark, sf_dir: str) -> DataFrame:

@@ -106,6 +106,7 @@ def _to_blocks(split: Splitter, buckets: int, block_bytes: int):
             if size >= block_bytes:
                 yield _block_rows(block, parts, buckets)
                 block, parts, size = block + 1, [], 0
+                pa.default_memory_pool().release_unused()
         if parts:
             yield _block_rows(block, parts, buckets)
 
@@ -163,18 +164,23 @@ def _assemble(table: pa.Table) -> pa.Table:
 
 
 def encode_words(docs: DataFrame, split: Splitter, encoder: Callable[[], Encoder],
+                 then: Callable[[pa.Table], pa.Table] | None = None, schema: str = "doc_id long, ids binary",
                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The token ids of every text: ``(doc_id, ids binary)``, one row per row.
 
     ``split`` cuts texts into words and counts them; ``encoder()`` returns a
     function from words to their ids. ``ids`` holds little-endian unsigned
-    32-bit integers. A null text counts as empty.
+    32-bit integers. A null text counts as empty. ``then`` turns the rows of a
+    block into others, of ``schema``, before they leave the task.
     """
+    def finish(table: pa.Table) -> pa.Table:
+        encoded = _assemble(table)
+        return then(encoded) if then else encoded
+
     spark = docs.sparkSession
     checkpoint_root(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _to_blocks(split, buckets, block_bytes), ROWS).checkpoint()
     answers = blocks.where("bucket is not null").groupBy("bucket").applyInArrow(_encode_bucket(encoder), ROWS)
-    return blocks.where("bucket is null").union(answers).groupBy("block").applyInArrow(
-        _assemble, "doc_id long, ids binary")
+    return blocks.where("bucket is null").union(answers).groupBy("block").applyInArrow(finish, schema)
