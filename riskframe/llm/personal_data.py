@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.text import pieces
+from riskframe.llm.text import pieces, put_back, set_aside
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret")
@@ -42,6 +42,11 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _octets(text: str) -> bool:
+    """Whether all parts between points are numbers up to 255."""
+    return all(p.isdecimal() and len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split("."))
+
+
 def _emails(text: str) -> list[tuple[int, int]]:
     """Leftmost addresses. Each @ is looked at once, so long runs cost no more than others."""
     found, done = [], 0
@@ -64,7 +69,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     if not _DIGITS.search(text):
         return found
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if _octets(m[0]):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -111,6 +116,7 @@ def segment_features(text: str, start: int, end: int, atoms: int) -> list[str]:
         "shape " + _shape(segment),
         f"digits {min(len(digits), 20)} {letters > 0}",
         f"luhn {len(digits) >= 13 and not letters and _luhn(digits)}",
+        f"octets {_octets(segment)}",
         f"mixed {plain and letters >= 4 and len(digits) >= 4} {min(len(segment) // 8, 5)}",
         "word before " + next((w for w in reversed(before) if w.isalpha()), ""),
         "mark before " + (text[start - 1:start] if start and not text[start - 1].isalnum() else "in word"),
@@ -158,7 +164,7 @@ def _examples(n: int, seed: int) -> list[tuple[str, list[tuple[str, int, int]]]]
             "secret": ('token = "', 'key = "', 'password: ', 'secret="')}
     others = (lambda: digits(rng.randint(1, 7)), lambda: f"{digits(1)}.{digits(1)}.", lambda: f"20{digits(2)}-{digits(2)}-{digits(2)}",
               lambda: f"{digits(2)}:{digits(2)}", lambda: f"{digits(1)},{digits(3)}", lambda: f"{word()}{digits(2)}",
-              plain_number, plain_number, lambda: f"@{word()}", lambda: f"{digits(3)} {digits(2)} {digits(2)}")
+              plain_number, plain_number, lambda: ".".join(digits(k) for k in (2, 1, 1)) + f".{rng.randint(256, 999)}", lambda: f"@{word()}", lambda: f"{digits(3)} {digits(2)} {digits(2)}")
     out = []
     for i in range(n):
         text, spans = f"{word()} {word()} ", []
@@ -243,8 +249,10 @@ def all_spans(text: str, weights: dict[tuple[str, str], float]) -> list[tuple[st
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``spans`` added: kind, start, end (exclusive, in code points) and whether a pattern found it.
 
-    Spans come by kind, in the order of ``KINDS``, then by start. Null and empty texts hold none.
+    Spans come by kind, in the order of ``KINDS``, then by start. Null and
+    empty texts hold none. A column that is named ``spans`` already is replaced.
     """
+    docs = docs.drop("spans")
     weights = docs.sparkSession.sparkContext.broadcast(train_field())
     names = [f"_{i}" for i in range(len(docs.columns))]
     own = docs.toDF(*names)
@@ -278,7 +286,7 @@ def personal_data_report(spark, sf_dir: str) -> DataFrame:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span replaced by its kind in brackets; overlapping spans become one."""
-    found = find_personal_data(docs)
+    found = find_personal_data(set_aside(docs))
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("done"))
 
@@ -292,4 +300,4 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     masked = F.aggregate(ordered, start, add, lambda x: F.concat(
         x["text"], F.substring(F.col("text"), x["done"] + 1, F.length("text"))))
     text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
-    return found.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
+    return put_back(found, docs, text)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.text import mixed, pieces, rolling, split_words, whole_groups
+from riskframe.llm.text import mixed, pieces, put_back, rolling, set_aside, split_words, whole_groups
 
 FACTOR_WORDS = 20
 ANCHOR_WORDS = 8
@@ -165,8 +165,10 @@ def remove_duplicate_passages(docs: DataFrame, factor_words: int = FACTOR_WORDS)
     """``docs`` with ``kept_text``, ``n_words`` and ``n_removed`` added.
 
     ``kept_text`` holds the words outside :func:`duplicate_factors`, joined by
-    one space; null texts give an empty one.
+    one space; null texts give an empty one. Columns that have these names
+    already are replaced.
     """
+    docs = docs.drop("kept_text", "n_words", "n_removed")
     spans = duplicate_factors(docs, factor_words).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths"))
     added = [("kept_text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]
@@ -198,6 +200,6 @@ def passage_report(spark, sf_dir: str) -> DataFrame:
 
 def drop_duplicate_passages(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages; texts that hold none stay as they are."""
-    cut = remove_duplicate_passages(docs)
+    cut = remove_duplicate_passages(set_aside(docs))
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return cut.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
+    return put_back(cut, docs, text)

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Text bytes that a task works on at once; a longer text forms a piece of its own.
 PIECE_BYTES = 8 << 20
@@ -112,3 +114,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, min_rows: int = 20
             held, rows = [batch.slice(cut)], batch.num_rows - cut
     if held:
         yield pa.Table.from_batches(held)
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in ``rest``, where no name can clash."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+
+
+def put_back(changed: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
+    """The columns of ``docs`` again, with a new ``text`` and its length in ``n_chars``."""
+    new = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
+    return changed.select(*(new.get(c, F.col("rest")[c]).alias(c) for c in docs.columns))
