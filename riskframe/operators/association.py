@@ -110,7 +110,7 @@ def chi_square(cells: DataFrame) -> DataFrame:
         F.sum("o").cast("long").alias("n"),
         F.count_distinct("la").cast("long").alias("r"),
         F.count_distinct("lb").cast("long").alias("k"),
-        F.sum(F.col("o") * F.col("o") / (F.col("_row") * F.col("_col"))).alias("_s"),
+        F.sum(F.col("o").cast("double") * F.col("o") / (F.col("_row").cast("double") * F.col("_col"))).alias("_s"),
     ).select(*pair, "n", "r", "k", (F.col("n") * (F.col("_s") - F.lit(1.0))).alias("chi2"))
 
 

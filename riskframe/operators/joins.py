@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.session import materialize
+
 # Largest table (rows) that is broadcast to every task.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -12,13 +14,13 @@ MAX_BROADCAST_ROWS = 200_000
 def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``small`` with a broadcast hint if it holds at most ``max_rows`` rows, else unchanged.
 
-    The side is cached and counted (stopping at ``max_rows + 1``), so the
-    check reads it once; beyond the bound the join falls back to a shuffle
-    join on the key, which AQE may still turn into a broadcast at run time.
+    The side is checkpointed, so it is computed once and every use of it sees
+    the same values, also after an executor is lost. Beyond the bound the join
+    falls back to a shuffle join on the key, which AQE may still turn into a
+    broadcast at run time.
     """
-    cached = small.cache()
-    rows = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if rows <= max_rows else cached
+    kept = materialize(small)
+    return F.broadcast(kept) if is_small(kept, max_rows) else kept
 
 
 def is_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import quote
+from riskframe.operators.joins import bounded_broadcast
 
 DEFAULT_BUCKETS = 256
 
@@ -25,13 +26,15 @@ def value_buckets(df: DataFrame, by: Sequence[str], order: str, buckets: int = D
                   accuracy: int = 10000) -> DataFrame:
     """Add ``_bucket``: the position of ``order`` among per-group approximate quantiles.
 
-    Buckets hold roughly equal row counts and are contiguous in ``order``.
+    Buckets hold roughly equal row counts and are contiguous in ``order``. The
+    bounds, one row per group, are computed once and broadcast, so a group's
+    rows are not gathered to find their buckets.
     """
     probs = [i / buckets for i in range(1, buckets)]
     keys = list(by) or ["_one_group"]
     base = df if by else df.withColumn("_one_group", F.lit(0))
     bounds = base.groupBy(*keys).agg(F.percentile_approx(order, probs, accuracy).alias("_bounds"))
-    joined = base.join(bounds, on=keys, how="inner")
+    joined = base.join(bounded_broadcast(bounds), on=keys, how="inner")
     out = joined.withColumn(
         "_bucket", F.expr(f"size(filter(_bounds, b -> b < {quote(order)}))")).drop("_bounds")
     return out if by else out.drop("_one_group")

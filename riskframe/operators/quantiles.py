@@ -5,7 +5,7 @@ a group in one task.  ``exact_quantiles`` avoids that with two passes:
 
 1. ``percentile_approx`` (rank error at most n / accuracy) brackets each
    target rank by two values ``[lo, hi]`` whose true ranks lie below and above
-   the target.
+   the target. The brackets are computed once and broadcast.
 2. A second pass counts the values below ``lo`` and counts each distinct value
    inside ``[lo, hi]``; only that narrow window (about 6n / accuracy values)
    is ordered to pick the exact order statistics.
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import quote, sql_string, value_sql
+from riskframe.operators.joins import bounded_broadcast
 
 DEFAULT_ACCURACY = 10000
 
@@ -71,6 +72,7 @@ def exact_quantiles_long(stacked: DataFrame, probs: Sequence[float], by: Sequenc
          .otherwise(F.element_at("_hi", F.col("_i") + 1)).alias("_hi"),
         (F.col("p") * (F.col("n") - 1)).alias("_pos"),
     )
+    per_p = bounded_broadcast(per_p)
     tagged = stacked.join(per_p, on=keys, how="inner")
     below = tagged.groupBy(*keys, "p").agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
     window = (tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))

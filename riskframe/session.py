@@ -77,15 +77,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
 

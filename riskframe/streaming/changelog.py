@@ -8,7 +8,8 @@ newest committed row of each key.
 
 * A batch replayed after a failure writes a new attempt; the unfinished one
   is never committed, so it is ignored (nothing is deleted).
-* A batch replayed after its commit was written is skipped.
+* A batch replayed after its commit was written is written and committed
+  again. It must not be skipped: the stream restores its state by running it.
 * Replaying an absolute value twice cannot double count, so a restart from
   the streaming checkpoint loses nothing and counts nothing twice.
 
@@ -48,14 +49,8 @@ class ChangelogTable:
                 return None
             raise
 
-    def is_committed(self, batch_id: int) -> bool:
-        log = self.committed()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def upsert_batch(self, changed: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: store the batch's changed rows, then commit the batch."""
-        if self.is_committed(batch_id):
-            return
         attempt = "a" + uuid.uuid4().hex[:12]
         (changed.withColumn("_batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(f"{self.root}/data/attempt={attempt}"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.operators.history import bureau_rollup_exprs, previous_count_exprs
-from riskframe.session import checkpoint_root, output_root
+from riskframe.session import output_root
 from riskframe.sources.schemas import table_schema
 from riskframe.sources.tables import nan_to_null
 from riskframe.streaming.changelog import ChangelogTable
@@ -32,14 +32,14 @@ def _digest(text: str) -> str:
 
 
 def delivery_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A table's deliveries as a stream, declared schema, NaN as NULL.
+    """A table's deliveries as a stream, with the declared schema and the values as stored.
 
     ``source`` is a folder of delivered Parquet files or a glob naming them.
     """
     reader = spark.readStream.schema(table_schema(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return nan_to_null(reader.parquet(source))
+    return reader.parquet(source)
 
 
 def table_source(data_dir: str, table: str) -> str:
@@ -49,12 +49,16 @@ def table_source(data_dir: str, table: str) -> str:
 
 def run_to_table(spark: SparkSession, name: str, source_id: str, aggregated: DataFrame,
                  keys: list[str]) -> ChangelogTable:
-    """Run an update-mode aggregation until the available input is processed."""
+    """Run an update-mode aggregation until the available input is processed.
+
+    The stream's progress and state are kept beside the table they belong to,
+    so that a later session goes on where this one stops.
+    """
     digest = _digest(source_id)
     sink = ChangelogTable(spark, f"{output_root(spark)}/streams/{name}/{digest}", keys)
     query = (aggregated.writeStream.outputMode("update")
              .foreachBatch(lambda df, batch_id: sink.upsert_batch(df, batch_id))
-             .option("checkpointLocation", f"{checkpoint_root(spark)}/streams/{name}/{digest}")
+             .option("checkpointLocation", f"{sink.root}/_progress")
              .trigger(availableNow=True)
              .queryName(f"{name}_{digest}")
              .start())
@@ -68,7 +72,7 @@ def _schema_of(df: DataFrame) -> StructType:
 
 def stream_bureau_rollup_from(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Keep the per-applicant bureau rollup current from a bureau delivery stream."""
-    stream = delivery_stream(spark, source, "bureau", max_files)
+    stream = nan_to_null(delivery_stream(spark, source, "bureau", max_files))
     agg = stream.groupBy(KEY).agg(*bureau_rollup_exprs())
     sink = run_to_table(spark, "bureau_rollup", source, agg, [KEY])
     return sink.current(_schema_of(agg))
@@ -76,7 +80,7 @@ def stream_bureau_rollup_from(spark: SparkSession, source: str, max_files: int |
 
 def stream_previous_counts_from(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Keep the per-applicant counts of earlier applications current from their delivery stream."""
-    stream = delivery_stream(spark, source, "previous_application", max_files)
+    stream = nan_to_null(delivery_stream(spark, source, "previous_application", max_files))
     agg = stream.groupBy(KEY).agg(*previous_count_exprs())
     sink = run_to_table(spark, "previous_counts", source, agg, [KEY])
     return sink.current(_schema_of(agg))
@@ -134,7 +138,7 @@ def daily_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL statements
 
 CURRENT_MODEL_SCORES_SQL = """
-SELECT SK_ID_CURR, model_name, score_id, CASE WHEN isnan(score) THEN NULL ELSE score END AS score, scored_at
+SELECT SK_ID_CURR, model_name, score_id, score, scored_at
 FROM (SELECT *, row_number() OVER (PARTITION BY SK_ID_CURR, model_name ORDER BY scored_at DESC, score_id DESC) AS rn
       FROM model_scores) WHERE rn = 1"""
 

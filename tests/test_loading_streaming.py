@@ -59,6 +59,25 @@ def test_stream_in_many_batches_equals_batch(spark, sf01):
     assert_same_rows(S.current_model_scores_from(spark, scores, max_files=1), S.CURRENT_MODEL_SCORES_SQL, sf01)
 
 
+def test_stream_goes_on_in_a_new_session(spark, sf01):
+    folder = _split_delivery(f"{sf01}/bureau.parquet", 3)
+    later = tempfile.mkdtemp(prefix="later-")
+    os.rename(f"{folder}/part-002.parquet", f"{later}/part-002.parquet")
+    S.stream_bureau_rollup_from(spark, folder)
+    os.rename(f"{later}/part-002.parquet", f"{folder}/part-002.parquet")
+    assert_same_rows(S.stream_bureau_rollup_from(spark.newSession(), folder), H.BUREAU_HISTORY_ROLLUP_SQL, sf01)
+
+
+def test_stream_goes_on_after_a_stop_before_its_own_commit(spark, sf01):
+    from riskframe.session import output_root
+    folder = _split_delivery(f"{sf01}/bureau.parquet", 2)
+    S.stream_bureau_rollup_from(spark, folder, max_files=1)
+    root = f"{output_root(spark).removeprefix('file:')}/streams/bureau_rollup/{S._digest(folder)}/_progress/commits"
+    for name in ("1", ".1.crc"):  # the result is stored, but the stream doesn't know
+        os.remove(f"{root}/{name}")
+    assert_same_rows(S.stream_bureau_rollup_from(spark, folder, max_files=1), H.BUREAU_HISTORY_ROLLUP_SQL, sf01)
+
+
 def test_csv_export_round_trip(spark, sf01):
     L.export_csv_tables(spark, sf01)
     source = FT.feature_table(spark, sf01)
