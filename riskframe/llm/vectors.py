@@ -16,12 +16,13 @@ MIN_COSINE = 0.95
 # Vectors of one graph at most, and the number of graphs at least.
 SHARD_ROWS = 10_000
 MIN_SHARDS = 6
-NEIGHBOURS = 16
-BEAM = 32
+NEIGHBOURS = 12
+# The beam that audits start from.
+BEAM = 8
 MIN_RECALL = 0.995
 # A layer holds one in so many of the nodes below it.
 LAYER_RATIO = 16
-_BATCH = 256
+_BATCH = 512
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
