@@ -23,6 +23,8 @@ MIN_RECALL = 0.995
 # A layer holds one in so many of the nodes below it.
 LAYER_RATIO = 16
 _BATCH = 512
+# Partitions per graph or pair of graphs, so that few of them meet in one task.
+_SPREAD = 4
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -269,20 +271,21 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, shard_rows:
     nodes = keyed.groupBy("key", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumn(
         "length", F.size("embedding")).checkpoint()
     lengths = {r["length"]: r["count"] for r in nodes.groupBy("length").count().collect()}
-    shards, first = F.lit(None), 0
+    shards, first, graph_count = F.lit(None), 0, 0
     for length, n in sorted(lengths.items()):  # vectors of different length never meet
         count = max(MIN_SHARDS if n > 100 else 1, -(-n // shard_rows))
         shards = F.when(F.col("length") == length, F.lit(first) + F.pmod(F.xxhash64("node"), F.lit(count))).otherwise(shards)
-        first += 1 << 20
+        first, graph_count = first + (1 << 20), graph_count + count
     graphs = nodes.select(shards.cast("int").alias("shard"), F.xxhash64("node", F.lit(1)).alias("order"), "node",
-                          "copies", "embedding").groupBy("shard").applyInArrow(_build_shard(min_cosine), SHARD).checkpoint()
+                          "copies", "embedding").repartition(
+        max(1, _SPREAD * graph_count), "shard").groupBy("shard").applyInArrow(_build_shard(min_cosine), SHARD).checkpoint()
     # The table of shard numbers is as long as there are graphs.
     numbers = [r["shard"] for r in graphs.select("shard").collect()]
     family = F.shiftright("shard", 20)
     others = F.filter(F.lit(numbers) if numbers else F.array().cast("array<int>"), lambda s: F.shiftright(s, 20) == family)
     pairs = graphs.withColumn("other", F.explode(others)).withColumns(
         {"a": F.least("shard", "other"), "b": F.greatest("shard", "other")}).drop("other")
-    found = pairs.groupBy("a", "b").applyInArrow(lambda t: _link_shards(min_cosine)(t.drop_columns(["a", "b"])),
+    found = pairs.repartition(max(1, _SPREAD * len(numbers) * (len(numbers) + 1) // 2), "a", "b").groupBy("a", "b").applyInArrow(lambda t: _link_shards(min_cosine)(t.drop_columns(["a", "b"])),
                                                  "node long, links long, other long").checkpoint()
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = (nodes.select("key", "embedding", "node", "copies").join(counts, "node", "left")
