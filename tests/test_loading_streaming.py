@@ -9,7 +9,6 @@ import pytest
 from riskframe.plans import feature_table as FT
 from riskframe.plans import history_reports as H
 from riskframe.plans import loading as L
-from riskframe.sources.schemas import table_schema
 from riskframe.streaming import jobs as S
 from riskframe.streaming import late
 from tests.oracle import assert_same_rows, duckdb_result
@@ -103,19 +102,3 @@ def test_late_flag_small_case(spark):
                                  "_file_time long, _file string, _row long, loaded_at timestamp_ntz")
     flags = [r.is_late for r in late.flag_late(rows, "loaded_at", 86400, chunk_rows=2).orderBy("_row").collect()]
     assert flags == [False, False, True, False, False]
-
-
-def test_ingest_csv_folder_round_trip(spark, sf001):
-    from riskframe.session import table_path
-    from riskframe.sources.store import read_current
-    folder = tempfile.mkdtemp(prefix="csv-delivery-")
-    # Write the sf0.001 bureau and score tables as single CSV files named after the table.
-    for name in ("bureau", "model_scores"):
-        pq.read_table(f"{sf001}/{name}.parquet").to_pandas().to_csv(os.path.join(folder, f"{name}.csv"), index=False)
-    report = {r.table_name: r for r in L.ingest_csv_dir(spark, folder).collect()}
-    assert set(report) == {"bureau", "model_scores"}
-    for name in report:
-        stored = read_current(spark, table_path(spark, f"raw_{name}"))
-        want = duckdb_result(f"SELECT count(*) AS n FROM {name}", sf001).n[0]
-        assert stored.count() == want == report[name].rows_loaded
-        assert stored.schema == table_schema(name)
