@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskframe.llm.text import split_words
-from riskframe.llm.vocabulary import encode_words
+from riskframe.llm.vocabulary import encode_words, packed, unpacked
 from riskframe.session import checkpoint_root
 
 CAPACITY = 4096
 END_ID = 1
 # Pieces that are packed together; each group wastes about one sequence.
 GROUP_PIECES = 20_000
+# Sequences whose ids a task restores at once.
+BATCH_SEQUENCES = 200
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -35,8 +37,8 @@ def _cut(encoded: pa.Table, capacity: int, end_id: int) -> pa.Table:
         ids = ids.as_py() + end
         for i, at in enumerate(range(0, len(ids), 4 * capacity)):
             own = ids[at:at + 4 * capacity]
-            rows.append((doc, i, at // 4, len(own) // 4, zlib.crc32(own)))
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            rows.append((doc, i, at // 4, len(own) // 4, packed(np.frombuffer(own, "<u4"))))
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [c.split()[0] for c in PIECES.split(", ")])
 
 
@@ -45,6 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
 
     The tokenizer must drop white space, so that each word can be encoded by
     itself. Every document ends with ``end_id``; null texts hold nothing else.
+    ``ids`` is compressed by :func:`packed` until :func:`pack_pieces` restores it.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -167,34 +170,47 @@ def pack_pieces(cut: DataFrame, capacity: int = CAPACITY, group_pieces: int = GR
     """``cut`` with ``sequence_id`` and ``offset``, its pieces in sequences of at most ``capacity`` tokens.
 
     Pieces are dealt at random to groups of about ``group_pieces``, which are
-    packed side by side. Inside a sequence pieces follow each other without a gap.
+    packed side by side. Inside a sequence pieces follow each other without a
+    gap, and their rows come in that order. ``ids`` holds the tokens as
+    little-endian unsigned 32-bit integers.
     """
     checkpoint_root(cut.sparkSession)
     cut = cut.checkpoint()
     groups = max(1, -(-cut.count() // group_pieces))
     dealt = cut.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
-    def run(table: pa.Table) -> pa.Table:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).combine_chunks()
         lengths = table.column("length").to_pylist()
-        sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
         group = table.column("group")[0].as_py() << 32
-        for number, items in enumerate(pack(lengths, capacity)):
-            at = 0
-            for item in items:
-                sequence[item], offset[item] = group + number, at
-                at += lengths[item]
-        return table.drop_columns("group").append_column("sequence_id", pa.array(sequence)).append_column(
-            "offset", pa.array(offset))
+        sequences = pack(lengths, capacity)
+        for first in range(0, len(sequences), BATCH_SEQUENCES):
+            chosen, sequence, offset = [], [], []
+            for number, items in enumerate(sequences[first:first + BATCH_SEQUENCES], group + first):
+                at = 0
+                for item in items:
+                    chosen.append(item)
+                    sequence.append(number)
+                    offset.append(at)
+                    at += lengths[item]
+            part = table.take(pa.array(chosen))
+            ids = [unpacked(x, "<u4").tobytes() for x in part.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).combine_chunks() for c in ("doc_id", "piece", "start", "length")),
+                 pa.array(ids, pa.binary()), pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())],
+                ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     return dealt.groupBy("group").applyInArrow(run, f"{PIECES}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's pieces and their places in the sequences; null texts count as empty."""
+    """Every document's pieces, with their tokens and places in the sequences; null texts count as empty."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return pack_pieces(token_pieces(docs, f"{folder}/word_bpe_49k.json"))
 
 
 def packing_plan(spark, sf_dir: str) -> DataFrame:
-    """The packing of all documents."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """The packing of all documents, with a checksum in the place of each piece's tokens."""
+    placed = pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                              "sequence_id", "offset")

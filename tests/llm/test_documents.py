@@ -134,10 +134,10 @@ def test_packing(docs, texts):
     want = set()
     for i, text in texts.items():
         ids = np.array([*coder.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        want |= {(i, k, at, len(ids[at:at + 4096]), zlib.crc32(ids[at:at + 4096].tobytes()))
+        want |= {(i, k, at, len(ids[at:at + 4096]), ids[at:at + 4096].tobytes())
                  for k, at in enumerate(range(0, len(ids), 4096))}
     rows = packing.pack_documents(docs).collect()
-    assert {tuple(r)[:5] for r in rows} == want and len(rows) == len(want)
+    assert {(*r[:4], bytes(r["ids"])) for r in rows} == want and len(rows) == len(want)
     sequences = collections.defaultdict(list)
     for r in rows:
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
@@ -150,6 +150,14 @@ def test_packing(docs, texts):
     assert len(sequences) <= -(-sum(r["length"] for r in rows) // 4096) + 1
 
 
+def test_packing_plan_has_checksums(docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    plan = packing.packing_plan(docs.sparkSession, str(tmp_path))
+    assert plan.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    want = {(r["doc_id"], r["piece"]): zlib.crc32(r["ids"]) for r in packing.pack_documents(docs).collect()}
+    assert {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in plan.collect()} == want
+
+
 def test_exchanges_empty_bins():
     lengths = [6, 6, 5, 5, 4, 4]  # best fit needs four bins of 10 if it can't exchange
     bins = packing.pack(lengths, 10)
