@@ -72,10 +72,10 @@ def _phrases(part: pa.RecordBatch, words: int, anchor_words: int) -> pa.RecordBa
     cut = np.r_[True, (np.diff(fresh) != 1) | (np.diff(block[fresh]) != 0) | (np.diff(text[fresh]) != 0)] if len(
         fresh) else np.empty(0, bool)
     head = fresh[cut]
-    # The block and 32 more bits tell windows apart.
-    tails = (mixed(window[fresh]) >> np.uint64(32)).astype("<u4")
-    offsets = np.r_[np.flatnonzero(cut), len(fresh)].astype(np.int32) * 4
-    phrases = pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(offsets), pa.py_buffer(tails)])
+    # A block can hold millions of windows, so all 64 bits are needed to tell them apart.
+    hashes = window[fresh].astype("<u8")
+    offsets = np.r_[np.flatnonzero(cut), len(fresh)].astype(np.int32) * 8
+    phrases = pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
     factors = pa.Array.from_buffers(pa.binary(), len(at), [
         None, pa.py_buffer(np.arange(len(at) + 1, dtype=np.int32) * _FACTOR.itemsize), pa.py_buffer(found)])
     where = copied[at]
@@ -100,12 +100,10 @@ def _parse_blocks(table: pa.Table, words: int) -> pa.RecordBatch:
     shared |= np.r_[shared[1:], False]
     shared[done] = False
     rows = np.flatnonzero(shared)
-    number = np.cumsum(np.r_[True, np.diff(block[rows]) != 0])[:len(rows)].astype(np.uint64)
-    order = np.lexsort((start[rows], doc[rows]))
-    rows, number = rows[order], number[order]
+    rows = rows[np.lexsort((start[rows], doc[rows]))]
     blobs = table.column("phrase").take(pa.array(rows)).to_pylist()
-    sizes = np.fromiter((len(x) // 4 for x in blobs), np.int64, len(blobs))
-    keys = (np.repeat(number, sizes) << np.uint64(32)) | np.frombuffer(b"".join(blobs), "<u4")
+    sizes = np.fromiter((len(x) // 8 for x in blobs), np.int64, len(blobs))
+    keys = np.frombuffer(b"".join(blobs), "<u8")
     wdoc = np.repeat(doc[rows], sizes)
     wstart = np.repeat(start[rows] - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(keys))
     order = np.argsort(keys, kind="stable")

@@ -116,6 +116,15 @@ def test_repeated_passages(docs, texts):
         i: w[2] if w[1] else texts[i] for i, w in want.items()}
 
 
+def test_passages_that_differ_in_one_word_stay(spark):
+    # Made-up texts of 20 words whose window hashes agree in their upper 32 bits.
+    notice = "a copy of this notice must stay with every page that is sent out to one reader under number"
+    texts = {1: f"{notice} 9428", 2: f"{notice} 11638", 3: f"{notice} 11638"}
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(list(texts.items()), 3), "doc_id long, text string")
+    kept = {r["doc_id"]: r["kept_text"] for r in relative_lz.remove_duplicate_passages(apart).collect()}
+    assert kept == texts | {3: ""}
+
+
 def test_byte_bpe_round_trip(docs, texts):
     ranks = byte_bpe.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
     coder = tiktoken.Encoding("all", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
