@@ -11,8 +11,10 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,7 +46,8 @@ def _luhn(digits: str) -> bool:
 
 def _octets(text: str) -> bool:
     """Whether all parts between points are numbers up to 255."""
-    return all(p.isdecimal() and len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split("."))
+    parts = [p.lstrip("0") or "0" if p.isdecimal() else "999" for p in text.split(".")]
+    return all(len(p) <= 3 and int(p) <= 255 for p in parts)
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -242,16 +245,27 @@ def all_spans(text: str, weights: dict[tuple[str, str], float]) -> list[tuple[st
     """Base spans, and those of the field that overlap none of them, by kind and start."""
     base = base_spans(text)
     spans = [(*s, True) for s in base]
-    spans += [(*s, False) for s in field_spans(text, weights) if all(s[2] <= b[1] or b[2] <= s[1] for b in base)]
+    places = sorted((start, end) for _, start, end in base)
+    starts, last_ends = [a for a, _ in places], list(accumulate((b for _, b in places), max))
+    for kind, start, end in field_spans(text, weights):
+        before = bisect_left(starts, end)
+        if not before or last_ends[before - 1] <= start:
+            spans.append((kind, start, end, False))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``spans`` added: kind, start, end (exclusive, in code points) and whether a pattern found it.
+def mask(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
+    """``text`` with each span replaced by its kind in brackets; overlapping spans become one."""
+    out, done = [], 0
+    for start, end, kind in sorted((start, end, kind) for kind, start, end, _ in spans):
+        if start >= done:
+            out += [text[done:start], f"[{kind}]"]
+        done = max(done, end)
+    return "".join([*out, text[done:]])
 
-    Spans come by kind, in the order of ``KINDS``, then by start. Null and
-    empty texts hold none. A column that is named ``spans`` already is replaced.
-    """
+
+def _with_spans(docs: DataFrame, masked: bool) -> DataFrame:
+    """``docs`` with ``spans``, and with ``text`` masked if asked for."""
     docs = docs.drop("spans")
     weights = docs.sparkSession.sparkContext.broadcast(train_field())
     names = [f"_{i}" for i in range(len(docs.columns))]
@@ -262,14 +276,26 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
         keys = ("kind", "start", "end", "base")
         for part in pieces(batches, text):
-            spans = [[dict(zip(keys, s)) for s in all_spans(x, weights.value)] if x else []
-                     for x in part.column(text).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(spans, kind)], [*names, "spans"])
+            texts, columns = part.column(text).to_pylist(), list(part.columns)
+            found = [all_spans(x, weights.value) if x else [] for x in texts]
+            if masked:
+                columns[names.index(text)] = pa.array([mask(x, s) if s else x for x, s in zip(texts, found)], pa.string())
+            spans = [[dict(zip(keys, s)) for s in each] for each in found]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, kind)], [*names, "spans"])
 
     schema = own.withColumn("spans", F.lit(None).cast(SPANS)).schema
     return own.mapInArrow(run, schema).toDF(*docs.columns, "spans")
 
 
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``spans`` added: kind, start, end (exclusive, in code points) and whether a pattern found it.
+
+    Spans come by kind, in the order of ``KINDS``, then by start. Null and
+    empty texts hold none. A column that is named ``spans`` already is replaced.
+    """
+    return _with_spans(docs, masked=False)
+
+
 def _joined(spans):
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -285,19 +311,8 @@ def personal_data_report(spark, sf_dir: str) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with each span replaced by its kind in brackets; overlapping spans become one."""
-    found = find_personal_data(set_aside(docs))
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("done"))
-
-    def add(done, span):
-        free = span["start"] >= done["done"]
-        return F.struct(
-            F.when(free, F.concat(done["text"], F.substring(F.col("text"), done["done"] + 1, span["start"] - done["done"]),
-                                  F.lit("["), span["kind"], F.lit("]"))).otherwise(done["text"]).alias("text"),
-            F.greatest(done["done"], span["end"]).alias("done"))
-
-    masked = F.aggregate(ordered, start, add, lambda x: F.concat(
-        x["text"], F.substring(F.col("text"), x["done"] + 1, F.length("text"))))
-    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
-    return put_back(found, docs, text)
+    """``docs`` with each span replaced by its kind in brackets; overlapping spans become one.
+
+    Null and empty texts stay as they are, and so do repeated rows.
+    """
+    return put_back(_with_spans(set_aside(docs), masked=True), docs, F.col("text"))

@@ -175,6 +175,19 @@ def test_exchanges_empty_bins():
     assert packing.pack([], 10) == []
 
 
+def test_personal_data_in_extreme_texts():
+    # Made-up texts: a number too long to read as one, and a log full of addresses.
+    weights = personal_data.train_field()
+    zeros = "0" * 5_000
+    assert personal_data.base_spans(f"at 1.2.3.{zeros}7 or 1.2.3.{zeros}999") == [("ip", 3, 5_010)]
+    personal_data.all_spans(f"{zeros} 1.{zeros}.3.4", weights)
+    log = "x@example.com\n" * 10_000
+    spans = personal_data.all_spans(log, weights)
+    assert [s for s in spans if s[3]] == [("email", 14 * i, 14 * i + 13, True) for i in range(10_000)]
+    assert personal_data.mask(log, spans) == "[email]\n" * 10_000
+    assert personal_data.mask("abcdefgh", [("ip", 1, 3, True), ("phone", 2, 5, True)]) == "a[ip]fgh"
+
+
 def test_personal_data(spark):
     # All values are made up.
     texts = {1: "mail a.b@c.example.com, host 10.0.0.300 or 10.0.0.30.", 2: None, 3: "",
