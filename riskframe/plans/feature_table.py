@@ -8,6 +8,8 @@ projection.  Catalyst prunes the history tables to the five columns used.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,19 +61,21 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prepare_model_table(features: DataFrame) -> DataFrame:
+def prepare_model_table(features: DataFrame, medians: Mapping[str, float | None] | None = None) -> DataFrame:
     """Cut the feature table to the 36 model features and clean them.
 
     Placeholder categories are recoded, the listed rare income and
     organisation types become ``Other`` (exact text match), and the two
-    median-filled columns take their exact median over all rows.  Every
-    other NULL stays: missingness is signal for the models.
+    median-filled columns take their exact median over all rows, or the given
+    ``medians``.  Every other NULL stays: missingness is signal for the models.
     """
     out = features.select(*P.MODEL_TABLE_COLUMNS)
     out = cleaning.recode(out, P.PLACEHOLDER_RECODES)
     out = cleaning.collapse_listed(out, "NAME_INCOME_TYPE", P.RARE_INCOME_TYPES)
     out = cleaning.collapse_listed(out, "ORGANIZATION_TYPE", P.RARE_ORGANIZATION_TYPES)
-    return cleaning.impute_median(out, P.MEDIAN_FILLED)
+    if medians is None:
+        medians = cleaning.column_medians(out, P.MEDIAN_FILLED)
+    return cleaning.impute_with(out, medians)
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,14 +62,6 @@ def fit_logistic_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.score_logistic(pre, model, frame, [KEY, "split"]).withColumnRenamed("score", "probability")
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees with one fixed setting (350 trees, rate 0.05, depth 6, 30 leaves, weight 1)."""
-    frame = T.modelling_frame(spark, data_dir)
-    s = T.TreeSetting(350, 0.05, 1.0, 30, 6)
-    ti, model = T._fit_trees(frame.where(F.col("split") == "train"), s, s.trees)
-    return T.score_trees(ti, model, frame, [KEY, "split"]).withColumnRenamed("score", "probability")
-
-
 # ---------------------------------------------------------------- searches and chosen models
 
 def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ handle only one kind of missing value.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -27,6 +30,19 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(table_schema(name)).parquet(table_location(data_dir, name))
 
 
+def delivery_fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A digest of the files behind some tables: their names, sizes and times of change.
+
+    Files are listed, not read. It changes when a file is replaced, added or removed.
+    """
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_location(data_dir, n))
+             .select(F.lit(n).alias("table"), F.element_at(F.split("path", "/"), -1).alias("file"), "length",
+                     "modificationTime") for n in sorted(names)]
+    every = reduce(DataFrame.unionByName, files)
+    total = every.agg(F.sum(F.xxhash64(*every.columns).cast("decimal(38,0)")), F.count("*")).first()
+    return f"{int(total[0] or 0) % 2**64:016x}-{total[1]}"
+
+
 def double_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
 

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators import evaluation as E
 from riskframe.operators import modeling as MD
 from riskframe.plans import model_reports as R
 from riskframe.plans import preset as P
@@ -102,11 +101,3 @@ def test_small_training_run_round_trip(spark, sf001):
     after = T.score_logistic(pre, again, frame, [P.KEY]).withColumnRenamed("score", "again")
     pdf = before.join(after, P.KEY).toPandas()
     assert len(pdf) == frame.count() and np.allclose(pdf.score, pdf.again, atol=1e-12)
-
-
-def test_boosted_trees_beat_chance(spark, sf01):
-    scored = R.fit_boosted_trees(spark, sf01)
-    frame = T.modelling_frame(spark, sf01).select(P.KEY, P.LABEL)
-    s = scored.join(frame, P.KEY).withColumnRenamed("probability", "score")
-    auc = {r.split: r.auc for r in E.roc_auc(s, ["split"]).collect()}
-    assert auc["train"] >= auc["test"] - 0.02 and auc["test"] > 0.5
