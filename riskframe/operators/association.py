@@ -1,12 +1,14 @@
 """Mixed-type association: binned contingency tables, chi-square, phi-k, Pearson.
 
 Numeric columns (flags too) are cut into equal-width bins over their observed
-range; strings are their own levels.  All requested column pairs are counted
-in one pass: each row emits one ``(pair, level_a, level_b)`` record per pair,
-and partial aggregation collapses them map-side, so the shuffle carries at
-most one record per occupied cell per task.  Chi-square is computed from the
-small cell table with windows; only the phi-k root solve, which needs four
-numbers per pair, runs in Python (an Arrow-batched pandas UDF).
+range; strings are their own levels.  Chosen column pairs are counted in one
+pass: each row emits one ``(pair, level_a, level_b)`` record per pair, and
+partial aggregation collapses them map-side, so the shuffle carries at most
+one record per occupied cell per task.  For all pairs of many columns, each
+row is a sparse vector of the levels it holds instead, and the Gram matrix of
+those vectors has every cell of every pair.  Chi-square comes from the small
+table of cells; only the phi-k root solve, which needs four numbers per pair,
+runs in Python (an Arrow-batched pandas UDF).
 """
 
 from __future__ import annotations
@@ -14,13 +16,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
 from pyspark import cloudpickle
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from riskframe.functions.expressions import quote, sql_string
 from riskframe.functions import phik as phik_module
+from riskframe.session import materialize
+
+# A Gram matrix of so many levels takes 32 MB in each task.
+MAX_GRAM_LEVELS = 2000
 
 
 def _is_numeric(df: DataFrame, c: str) -> bool:
@@ -114,6 +124,37 @@ def chi_square(cells: DataFrame) -> DataFrame:
     ).select(*pair, "n", "r", "k", (F.col("n") * (F.col("_s") - F.lit(1.0))).alias("chi2"))
 
 
+def level_gram(levels: DataFrame, cols: Sequence[str], max_levels: int = MAX_GRAM_LEVELS
+               ) -> tuple[np.ndarray, list[slice]] | None:
+    """How many rows hold each two levels, and which rows of that matrix are the levels of each column.
+
+    None if the columns have more than ``max_levels`` levels together.
+    """
+    held = levels.select(F.array_compact(F.array(*(
+        F.concat(F.lit(f"{i:05d}="), F.col(quote(c))) for i, c in enumerate(cols)))).alias("held"))
+    distinct = held.select(F.explode("held").alias("level")).distinct().limit(max_levels + 1).collect()
+    names = sorted(r["level"] for r in distinct)
+    if not names or len(names) > max_levels:
+        return None
+    vectors = CountVectorizerModel.from_vocabulary(names, "held", "vector").transform(held).select("vector")
+    gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector")).computeGramianMatrix().toArray()
+    ends = np.searchsorted([int(n[:5]) for n in names], range(len(cols) + 1))
+    return gram, [slice(a, b) for a, b in zip(ends, ends[1:])]
+
+
+def gram_chi_square(gram: np.ndarray, places: Sequence[slice], cols: Sequence[str]) -> list[tuple]:
+    """:func:`chi_square` of every pair of columns that have rows in common, from their Gram matrix."""
+    out = []
+    for (a, at_a), (b, at_b) in combinations(zip(cols, places), 2):
+        cells = gram[at_a, at_b]
+        cells = cells[cells.any(axis=1)][:, cells.any(axis=0)]
+        if cells.size:
+            n, (r, k) = cells.sum(), cells.shape
+            expected = np.outer(cells.sum(axis=1), cells.sum(axis=0))
+            out.append((a, b, int(n), r, k, float(n * ((cells ** 2 / expected).sum() - 1))))
+    return out
+
+
 def with_phik(stats: DataFrame) -> DataFrame:
     """Add ``phik`` from ``r, k, n, chi2`` (one small solve per pair, Arrow-batched).
 
@@ -141,8 +182,15 @@ def association_with_target(df: DataFrame, features: Sequence[str], target: str,
 
 def association_matrix(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     """Every unordered pair ``col_a < col_b`` by name, with ``n, chi2, phik``."""
-    pairs = list(combinations(sorted(cols), 2))
-    return pair_association(df, pairs, bins).select("col_a", "col_b", "n", "chi2", "phik")
+    cols = sorted(cols)
+    rows = materialize(df.select(*cols))
+    counted = level_gram(binned_levels(rows, cols, bins), cols)
+    if counted is None:
+        out = pair_association(rows, list(combinations(cols, 2)), bins)
+    else:
+        out = with_phik(df.sparkSession.createDataFrame(
+            gram_chi_square(*counted, cols), "col_a string, col_b string, n long, r long, k long, chi2 double"))
+    return out.select("col_a", "col_b", "n", "chi2", "phik")
 
 
 def rank_by_association(assoc: DataFrame, feature: str = "feature", value: str = "phik") -> DataFrame:

@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import cleaning, history
 from riskframe.plans import preset as P
+from riskframe.session import materialize
 from riskframe.sources.tables import distinct_applicants, read_table
 
 
+def clean_applications(application: DataFrame) -> DataFrame:
+    """One row per applicant without housing columns, with years for day offsets and 0/1 flags."""
+    apps = cleaning.drop_columns(distinct_applicants(application), P.HOUSING_COLUMNS)
+    apps = cleaning.days_columns_to_years(apps, P.DAYS_COLUMNS, P.NEVER_EMPLOYED)
+    return cleaning.flags_to_int(apps, P.BOOLEAN_FLAGS)
+
+
 def build_feature_table(application: DataFrame, bureau: DataFrame,
                         previous: DataFrame) -> DataFrame:
     """One row per applicant, 101 columns: cleaned application plus history.
@@ -28,11 +36,7 @@ def build_feature_table(application: DataFrame, bureau: DataFrame,
     flagged when missing and zero-filled; a missing occupation becomes
     ``Not Provided``; car age is NULL for applicants without a car.
     """
-    apps = distinct_applicants(application)
-    apps = cleaning.drop_columns(apps, P.HOUSING_COLUMNS)
-    apps = cleaning.days_columns_to_years(apps, P.DAYS_COLUMNS, P.NEVER_EMPLOYED)
-    apps = cleaning.flags_to_int(apps, P.BOOLEAN_FLAGS)
-
+    apps = clean_applications(application)
     bureau_rollup = history.bureau_rollup(bureau.select(
         P.KEY, "CREDIT_ACTIVE", "AMT_CREDIT_MAX_OVERDUE", "AMT_CREDIT_SUM_DEBT"))
     previous_rollup = history.previous_counts(previous.select(
@@ -80,7 +84,13 @@ def prepare_model_table(features: DataFrame, medians: Mapping[str, float | None]
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table built from the raw tables in ``data_dir``."""
-    return prepare_model_table(feature_table(spark, data_dir))
+    return prepare_model_table(feature_table(spark, data_dir), training_medians(spark, data_dir))
+
+
+def training_medians(spark: SparkSession, data_dir: str) -> dict[str, float | None]:
+    """Medians of the two median-filled columns, from the applications alone: history changes neither."""
+    apps = clean_applications(read_table(spark, data_dir, "application"))
+    return cleaning.column_medians(materialize(apps.select(*P.MEDIAN_FILLED)), P.MEDIAN_FILLED)
 
 
 def prepare_model_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,19 @@ def test_split_does_not_depend_on_partitioning(spark, sf01):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_gram_matrix_counts_the_same_pairs(spark, odd_dir):
+    cols = ["TARGET", "OCCUPATION_TYPE", "EXT_SOURCE_1", "OWN_CAR_AGE", "CODE_GENDER"]
+    apps = spark.read.parquet(f"{odd_dir}/application.parquet").select(*cols)
+    levels = A.binned_levels(apps, cols)
+    assert A.level_gram(levels, cols, max_levels=5) is None
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    want = {(r.col_a, r.col_b): tuple(r)[2:] for r in A.chi_square(A.pair_cells(levels, pairs)).collect()}
+    got = {r[:2]: r[2:] for r in A.gram_chi_square(*A.level_gram(levels, cols), cols)}
+    assert got.keys() == want.keys()
+    for pair, stats in got.items():
+        assert stats[:3] == want[pair][:3] and stats[3] == pytest.approx(want[pair][3])
+
+
 def test_phik_small_tables(spark):
     rows = []
     for (a, b), n in {(0, 0): 40, (0, 1): 10, (1, 0): 10, (1, 1): 40}.items():
