@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from riskframe.functions.expressions import days_to_years as years_expr
 from riskframe.functions.expressions import safe_ratio
 from riskframe.operators import cleaning, history
+from riskframe.operators.levels import as_category, level_order
 from riskframe.plans import preset as P
+from riskframe.sources.store import replace_table
 from riskframe.sources.tables import applicants, read_table
 
 
@@ -224,6 +226,27 @@ FROM application GROUP BY SK_ID_CURR
 """
 
 
+def ordered_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Education and weekday of every applicant with a fixed order, as the stored table gives it back."""
+    apps = as_category(applicants(spark, data_dir).select(P.KEY, *P.ORDERED_LEVELS), P.ORDERED_LEVELS)
+    stored = replace_table(apps, "ordered_categories")
+    education, weekday = P.ORDERED_LEVELS
+    return stored.select(P.KEY, education, level_order(stored, education).cast("int").alias("education_order"),
+                         weekday, level_order(stored, weekday).cast("int").alias("weekday_order"))
+
+
+def _ordered_levels_sql() -> str:
+    (education, levels), (weekday, days) = P.ORDERED_LEVELS.items()
+    return f"""
+SELECT DISTINCT SK_ID_CURR, CASE WHEN e > 0 THEN {education} END AS {education}, nullif(e, 0)::INTEGER AS education_order,
+       CASE WHEN w > 0 THEN {weekday} END AS {weekday}, nullif(w, 0)::INTEGER AS weekday_order
+FROM (SELECT *, coalesce(list_position({levels}, {education}), 0) AS e,
+             coalesce(list_position({days}, {weekday}), 0) AS w FROM application)"""
+
+
+ORDERED_CATEGORY_LEVELS_SQL = _ordered_levels_sql()
+
+
 def xna_gender_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored application rows whose gender is the placeholder XNA, repeats kept."""
     return cleaning.filter_rows(read_table(spark, data_dir, "application"),

@@ -34,6 +34,11 @@ CATEGORICAL_COLUMNS = [
     "NAME_EDUCATION_TYPE", "NAME_FAMILY_STATUS", "NAME_HOUSING_TYPE", "OCCUPATION_TYPE",
     "ORGANIZATION_TYPE", "WEEKDAY_APPR_PROCESS_START",
 ]
+# Text columns whose levels have an order, lowest first.
+ORDERED_LEVELS = {
+    "NAME_EDUCATION_TYPE": ["Lower secondary", "Secondary", "Incomplete higher", "Higher", "Academic degree"],
+    "WEEKDAY_APPR_PROCESS_START": ["MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY", "SUNDAY"],
+}
 MISSING_CATEGORY_LABEL = "Other_NULL"
 
 # Main numeric application columns that are described.

@@ -14,7 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import table_path
@@ -40,13 +40,15 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet", options: dict
     spark = df.sparkSession
     version = _new_version()
     path = f"{root}/version={version}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    # Rows are counted as they are written, so that nothing is read again.
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    rows = spark.read.format(fmt).options(**(options or {})).schema(df.schema).load(path).count()
+    rows = written.get["rows"]
     record = spark.createDataFrame([(version, path, fmt, rows)], "version string, path string, format string, rows long")
     record.coalesce(1).write.mode("append").json(f"{root}/_commits")
     return path
@@ -72,6 +74,18 @@ def read_current(spark: SparkSession, root: str, schema=None, options: dict | No
     return reader.load(record["path"])
 
 
+def append_version(df: DataFrame, root: str) -> str:
+    """Add rows to a stored table that keeps all its versions; :func:`read_all` reads them together."""
+    return write_version(df, root)
+
+
+def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
+    """The rows of every committed Parquet version under ``root``, or None when there is none."""
+    log = commit_log(spark, root)
+    paths = [r["path"] for r in log.select("path").collect()] if log is not None else []
+    return spark.read.schema(schema).parquet(*paths) if paths else None
+
+
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Replace the stored table ``name`` (under the output folder) and return its new contents."""
     spark = df.sparkSession
