@@ -7,63 +7,72 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskframe.llm.text import split_words
-from riskframe.llm.vocabulary import encode_words, packed, unpacked
+from riskframe.llm.text import pieces, split_words
+from riskframe.llm.vocabulary import packed, spread, unpacked
 from riskframe.session import checkpoint_root
 
 CAPACITY = 4096
 END_ID = 1
-# Pieces that are packed together; each group wastes about one sequence.
-GROUP_PIECES = 20_000
-# Sequences whose ids a task restores at once.
-BATCH_SEQUENCES = 200
+# Pieces that are packed together.
+GROUP_PIECES = 5_000
+# Sequences that are emptier than this are packed again, with those of other groups.
+FULL_SHARE = 0.99
+# Text bytes that a task tokenises at once, and words that it remembers.
+BATCH_BYTES = 8 << 20
+MAX_KNOWN_WORDS = 2_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PLACED = f"{PIECES}, sequence_id long, offset long"
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    words = split_words(texts)
-    return words.vocabulary.take(pa.array(words.codes)), words.counts
+class WordEncoder:
+    """Token ids of texts, for a tokenizer that drops white space: each word is encoded once per task."""
 
-
-def _cut(encoded: pa.Table, capacity: int, end_id: int) -> pa.Table:
-    end = np.array([end_id], "<u4").tobytes()
-    rows = []
-    for doc, ids in zip(encoded.column("doc_id").to_pylist(), encoded.column("ids")):
-        ids = ids.as_py() + end
-        for i, at in enumerate(range(0, len(ids), 4 * capacity)):
-            own = ids[at:at + 4 * capacity]
-            rows.append((doc, i, at // 4, len(own) // 4, packed(np.frombuffer(own, "<u4"))))
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [c.split()[0] for c in PIECES.split(", ")])
-
-
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """The tokens of every document, in pieces of at most ``capacity``: one row per piece.
-
-    The tokenizer must drop white space, so that each word can be encoded by
-    itself. Every document ends with ``end_id``; null texts hold nothing else.
-    ``ids`` is compressed by :func:`packed` until :func:`pack_pieces` restores it.
-    """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    def encoder():
+    def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        coder = Tokenizer.from_str(model.value)
-        coder.encode_special_tokens = True
-
-        def encode(words: list[str]) -> list[list[int]]:
-            return [e.ids for at in range(0, len(words), 10_000)
-                    for e in coder.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False)]
-
-        return encode
-
-    return encode_words(docs, _words, encoder, lambda ids: _cut(ids, capacity, end_id), PIECES)
+        self.coder = Tokenizer.from_str(model)
+        self.coder.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        encoded = [e.ids for at in range(0, len(words), 10_000)
+                   for e in self.coder.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False)]
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(sizes)]
+        self.ids = np.r_[self.ids, np.fromiter((i for x in encoded for i in x), "<u4", int(sizes.sum()))]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end."""
+        words = split_words(texts)
+        vocabulary = words.vocabulary.to_pylist()
+        if len(self.numbers) + len(vocabulary) > MAX_KNOWN_WORDS:
+            self._forget()
+        self._learn([w for w in vocabulary if w not in self.numbers])
+        number = np.fromiter((self.numbers[w] for w in vocabulary), np.int64, len(vocabulary))[words.codes]
+        sizes = self.ends[number + 1] - self.ends[number]
+        ends = np.r_[0, np.cumsum(sizes)][words.starts[1:]]
+        return self.ids[spread(self.ends[number], sizes)], ends
+
+
+def _cut(doc_ids: list, ids: np.ndarray, ends: np.ndarray, capacity: int, end_id: int) -> Iterator[tuple]:
+    """Pieces of at most ``capacity`` tokens; every document ends with ``end_id``."""
+    start = 0
+    for doc, end in zip(doc_ids, ends.tolist()):
+        own = np.append(ids[start:end], np.uint32(end_id)).astype("<u4")
+        for piece, at in enumerate(range(0, len(own), capacity)):
+            part = own[at:at + capacity]
+            yield doc, piece, at, len(part), part.tobytes()
+        start = end
 
 
 class Bins:
@@ -114,24 +123,41 @@ class Bins:
         self._list(b)
 
 
+def _offers(items: list[int], lengths: list[int]) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
+    """Sizes of one or two items of a bin, how many items each takes, and which.
+
+    Items of equal length are interchangeable, so two of each length are enough.
+    """
+    by_length: dict[int, list[int]] = {}
+    for i in items:
+        same = by_length.setdefault(lengths[i], [])
+        if len(same) < 2:
+            same.append(i)
+    chosen = [i for same in by_length.values() for i in same]
+    size = np.array([lengths[i] for i in chosen])
+    a, b = np.triu_indices(len(chosen), 1)
+    which = [[i] for i in chosen] + [[chosen[x], chosen[y]] for x, y in zip(a, b)]
+    return np.r_[size, size[a] + size[b]], np.r_[np.ones(len(size), int), np.full(len(a), 2)], which
+
+
 def _best_exchange(bins: Bins, donor: int, target: int, lengths: list[int]) -> tuple[int, list[int], list[int]]:
     """The move or exchange that brings most tokens from ``donor`` into the free space of ``target``.
 
-    One item for none, one for one, two for one and one for two are tried.
+    One or two items for none, one for one, two for one and one for two are tried.
     """
     space = bins.capacity - bins.fill[target]
-    theirs = [(0, []), *((lengths[i], [i]) for i in bins.items[target])]
-    mine = [(lengths[i], [i]) for i in bins.items[donor]]
-    pairs = lambda items: [(x[0] + y[0], x[1] + y[1]) for k, x in enumerate(items) for y in items[:k]]
-    offers = sorted(mine + pairs(mine[:40]))
-    sizes = [x[0] for x in offers]
+    out_size, out_count, out = _offers(bins.items[donor], lengths)
+    back_size, back_count, back = _offers(bins.items[target], lengths)
+    back_size, back_count, back = np.r_[0, back_size], np.r_[0, back_count], [[], *back]
     best = (0, [], [])
-    for size, back in theirs + pairs(theirs[1:41]):
-        at = int(np.searchsorted(sizes, size + space, side="right")) - 1
-        while at >= 0 and len(back) == 2 and len(offers[at][1]) == 2:
-            at -= 1
-        if at >= 0 and sizes[at] - size > best[0]:
-            best = (sizes[at] - size, offers[at][1], back)
+    for most, backs in ((2, back_count < 2), (1, back_count == 2)):
+        mine, theirs = np.flatnonzero(out_count <= most), np.flatnonzero(backs)
+        mine = mine[np.argsort(out_size[mine], kind="stable")]
+        at = np.searchsorted(out_size[mine], back_size[theirs] + space, side="right") - 1
+        gain = np.where(at >= 0, out_size[mine[at]] - back_size[theirs], 0)
+        if len(gain) and gain.max() > best[0]:
+            k = int(gain.argmax())
+            best = (int(gain[k]), out[mine[at[k]]], back[theirs[k]])
     return best
 
 
@@ -166,47 +192,74 @@ def pack(lengths: list[int], capacity: int = CAPACITY, rounds: int = 200) -> lis
     return [x for x in bins.items if x]
 
 
-def pack_pieces(cut: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """``cut`` with ``sequence_id`` and ``offset``, its pieces in sequences of at most ``capacity`` tokens.
-
-    Pieces are dealt at random to groups of about ``group_pieces``, which are
-    packed side by side. Inside a sequence pieces follow each other without a
-    gap, and their rows come in that order. ``ids`` holds the tokens as
-    little-endian unsigned 32-bit integers.
+def _place(rows: list[tuple], first: int, capacity: int, last_round: bool) -> pa.RecordBatch:
+    """Pack pieces into sequences numbered from ``first``; those of emptier ones get none yet, but in the last round."""
+    lengths = [r[3] for r in rows]
+    out = []
+    for number, items in enumerate(pack(lengths, capacity), first):
+        full = last_round or sum(lengths[i] for i in items) >= FULL_SHARE * capacity
+        at = 0
+        for i in items:
+            out.append((*rows[i][:4], packed(np.frombuffer(rows[i][4], "<u4")) if not last_round else rows[i][4],
+                        number if full else None, at))
+            at += lengths[i]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
+                                      [c.split()[0] for c in PLACED.split(", ")])
+
+
+def _restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1_000):
+            part = batch.slice(at, 1_000)
+            ids = pa.array([unpacked(x, "<u4").tobytes() for x in part.column("ids").to_pylist()], pa.binary())
+            yield part.set_column(part.schema.get_field_index("ids"), "ids", ids)
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID,
+                   group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """The tokens of every document, in pieces with a place in sequences of at most ``capacity`` tokens.
+
+    Every document ends with ``end_id``; only longer ones are cut. Columns:
+    ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before
+    it), ``length``, ``ids`` (little-endian unsigned 32-bit integers),
+    ``sequence_id`` and ``offset``. Pieces of a sequence follow each other
+    without a gap.
+
+    Tasks tokenise and pack the documents that they read, in groups of
+    ``group_pieces``. Only what lies in sequences that are not nearly full is
+    dealt to new groups and packed again, so few tokens move.
+
+    Null and empty texts hold ``end_id`` alone. Repeated rows and null ids are
+    packed like any others; other columns are left out.
     """
-    checkpoint_root(cut.sparkSession)
-    cut = cut.checkpoint()
-    groups = max(1, -(-cut.count() // group_pieces))
-    dealt = cut.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).combine_chunks()
-        lengths = table.column("length").to_pylist()
-        group = table.column("group")[0].as_py() << 32
-        sequences = pack(lengths, capacity)
-        for first in range(0, len(sequences), BATCH_SEQUENCES):
-            chosen, sequence, offset = [], [], []
-            for number, items in enumerate(sequences[first:first + BATCH_SEQUENCES], group + first):
-                at = 0
-                for item in items:
-                    chosen.append(item)
-                    sequence.append(number)
-                    offset.append(at)
-                    at += lengths[item]
-            part = table.take(pa.array(chosen))
-            ids = [unpacked(x, "<u4").tobytes() for x in part.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(c).combine_chunks() for c in ("doc_id", "piece", "start", "length")),
-                 pa.array(ids, pa.binary()), pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
-
-    return dealt.groupBy("group").applyInArrow(run, f"{PIECES}, sequence_id long, offset long")
-
-
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's pieces, with their tokens and places in the sequences; null texts count as empty."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_pieces(token_pieces(docs, f"{folder}/word_bpe_49k.json"))
+    with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as file:
+        model = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def tokenise_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, held = WordEncoder(model.value), []
+        first = TaskContext.get().partitionId() << 32
+        for part in pieces(batches, max_bytes=BATCH_BYTES):
+            held += _cut(part.column("doc_id").to_pylist(), *encoder.encode(part.column("text")), capacity, end_id)
+            while len(held) >= group_pieces:
+                yield _place(held[:group_pieces], first, capacity, last_round=False)
+                held, first = held[group_pieces:], first + group_pieces
+        if held:
+            yield _place(held, first, capacity, last_round=False)
+
+    def pack_again(table: pa.Table) -> pa.Table:
+        rows = [(*r[:4], unpacked(r[4], "<u4").tobytes()) for r in zip(*(c.to_pylist() for c in table.columns[:5]))]
+        first = -1 - (table.column("group")[0].as_py() << 32) - len(rows)
+        return pa.Table.from_batches([_place(rows, first, capacity, last_round=True)])
+
+    checkpoint_root(docs.sparkSession)
+    placed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenise_and_pack, PLACED).checkpoint()
+    loose = placed.where("sequence_id IS NULL")
+    groups = max(1, -(-loose.count() // group_pieces))
+    group = F.pmod(F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()), F.lit(groups))
+    again = loose.drop("sequence_id", "offset").withColumn("group", group).groupBy("group").applyInArrow(pack_again, PLACED)
+    return placed.where("sequence_id IS NOT NULL").mapInArrow(_restore, PLACED).unionByName(again)
 
 
 def packing_plan(spark, sf_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def _texts() -> list[str | None]:
     texts += [f"{line(30)}\n{shared}\t{line(25)}" for _ in range(4)] + [shared, shared]
     texts += [texts[5], texts[5] + " end", texts[6].upper()]
     texts += [line(12) * 1 + "\n" + "\n".join([line(9)] * 6), "a " * 3000, None, "", "   \n ", "one", "two words"]
-    return texts + ["x\x1cy\x85z　 'S it's  12.5 %\r\n\x00#*$", "<|endoftext|> \U0001f600́ ﬁ", line(6000)]
+    return texts + ["x\x1cy\x85z　 'S it's  12.5 %\r\n\x00#*$", "<|endoftext|> a\0b \0 \U0001f600́ ﬁ", line(6000)]
 
 
 @pytest.fixture(scope="module")
