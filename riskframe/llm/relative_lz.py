@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from riskframe.llm.text import mixed, pieces, put_back, rolling, set_aside, split_words, whole_groups
 
 FACTOR_WORDS = 20
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 6
+# Blocks have names of 40 bits: enough to keep them apart, and shorter to send than whole hashes.
+BLOCK_MASK = (1 << 40) - 1
 
 PHRASES = "block long, doc_id long, start long, phrase binary, factor binary"
 FACTORS = "doc_id long, start long, length long, source_doc long, source_start long"
@@ -81,7 +83,7 @@ def _phrases(part: pa.RecordBatch, words: int, anchor_words: int) -> pa.RecordBa
     where = copied[at]
     spread = mixed((doc[where] * 31 + start[where]).astype(np.uint64)).view(np.int64)
     return pa.RecordBatch.from_arrays([
-        pa.array(np.r_[block[head], spread]), pa.array(np.r_[doc[head], doc[where]]),
+        pa.array(np.r_[block[head], spread] & BLOCK_MASK), pa.array(np.r_[doc[head], doc[where]]),
         pa.array(np.r_[start[head], start[where]]),
         pa.concat_arrays([phrases, pa.nulls(len(at), pa.binary())]),
         pa.concat_arrays([pa.nulls(len(head), pa.binary()), factors])],
