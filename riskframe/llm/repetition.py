@@ -155,7 +155,9 @@ def judge_repetition(docs: DataFrame, min_words: int = MIN_WORDS, repeat_words:
 
 def repetition_report(spark, sf_dir: str) -> DataFrame:
     """The repetition verdict on every document."""
-    return judge_repetition(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return judge_repetition(spark.read.parquet(f"{sf_dir}/documents.parquet")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "longest_repeat")
 
 
 def keep_unrepetitive(docs: DataFrame) -> DataFrame:
