@@ -112,17 +112,3 @@ def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_AC
     rows = exact_quantiles(df, cols, [0.5], accuracy=accuracy).collect()
     found = {r["column_name"]: r["q50"] for r in rows}
     return {c: found.get(c) for c in cols}
-
-
-def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                     by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Approximate quantiles (one pass, bounded memory) per group and column.
-
-    Each result is a value present in the data whose rank is within
-    n / ``accuracy`` of the exact rank.
-    """
-    long = stack_values(df, cols, by)
-    return long.groupBy(*by, "column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", list(probs), accuracy).alias("_q"),
-    ).select(*by, "column_name", "n", *[F.col("_q")[i].alias(quantile_name(p)) for i, p in enumerate(probs)])

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import safe_ratio, tier_expr, tier_order_expr
-from riskframe.operators.quantiles import (
-    approx_quantiles, exact_quantiles_long, stack_values,
-)
+from riskframe.operators.deliveries import VALUE_SKETCH_SIZE
+from riskframe.operators.quantiles import exact_quantiles_long, stack_values
 
 
 def assign_tiers(df: DataFrame, score: str, edges: Sequence[float], labels: Sequence[str],
@@ -113,12 +112,26 @@ def box_stats(df: DataFrame, cols: Sequence[str], tier: str = "risk_segment") ->
         "whisker_low", "whisker_high")
 
 
-def approx_box_quartiles(df: DataFrame, cols: Sequence[str], tier: str = "risk_segment",
-                         accuracy: int = 10000) -> DataFrame:
-    """One-pass approximate quartiles per tier and column (values present in the data)."""
-    q = approx_quantiles(df.where(F.col(tier).isNotNull()), cols, [0.25, 0.5, 0.75], [tier], accuracy)
-    return q.select(tier, "column_name", F.col("n").cast("long").alias("n"), F.col("q25").alias("q1"),
-                    F.col("q50").alias("median"), F.col("q75").alias("q3"))
+def value_sketches(df: DataFrame, cols: Sequence[str], tier: str = "risk_segment") -> DataFrame:
+    """A small summary of each column's values per tier: ``tier, column_name, n, sketch``.
+
+    Summaries of several deliveries can be stored, put together with a union
+    and read by :func:`sketched_quartiles`; the rows aren't needed again.
+    """
+    return stack_values(df.where(F.col(tier).isNotNull()), cols, [tier]).groupBy(tier, "column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("value", F.lit(VALUE_SKETCH_SIZE)).alias("sketch"))
+
+
+def sketched_quartiles(sketches: DataFrame, tier: str = "risk_segment") -> DataFrame:
+    """Quartiles per tier and column over all rows behind the ``sketches``.
+
+    Each is a value present in the data whose rank is within 1 % of the exact one.
+    """
+    merged = sketches.groupBy(tier, "column_name").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    quartiles = F.kll_sketch_get_quantile_double("sketch", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return merged.select(tier, "column_name", "n", quartiles.alias("_q")).select(
+        tier, "column_name", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
 
 
 def crosstab_shares(df: DataFrame, col: str, levels: Sequence[str], tier: str = "risk_segment",

@@ -70,7 +70,7 @@ def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_segment_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass approximate quartiles of the box-plot columns per tier."""
-    return G.approx_box_quartiles(tiered_model_table(spark, data_dir), P.SEGMENT_BOX_COLUMNS)
+    return G.sketched_quartiles(G.value_sketches(tiered_model_table(spark, data_dir), P.SEGMENT_BOX_COLUMNS))
 
 
 def segment_gender_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

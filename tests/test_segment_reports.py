@@ -55,6 +55,17 @@ def test_approx_quartiles_within_rank_bound(spark, sf01):
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
 
 
+def test_quartiles_of_deliveries_from_their_sketches(spark):
+    def delivery(low, high):
+        return spark.range(low, high).selectExpr("if(id % 3 = 0, 'a', 'b') AS risk_segment", "id * 1.0D AS v")
+    parts = [G.value_sketches(delivery(*r), ["v"]) for r in ((0, 20_000), (20_000, 21_000), (21_000, 90_000))]
+    got = G.sketched_quartiles(parts[0].union(parts[1]).union(parts[2])).collect()
+    assert {r.risk_segment: r.n for r in got} == {"a": 30_000, "b": 60_000}
+    for r in got:
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            assert abs(q / 90_000 - p) <= 0.01 and (q % 3 == 0) == (r.risk_segment == "a")
+
+
 def test_tier_edges(spark):
     vals = [0.0, 0.05, 0.0500001, 0.1, 0.2, 0.2000001, 1.0, 1.1, None, -0.01]
     df = spark.createDataFrame([(v,) for v in vals], "score double")
