@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import cleaning, history
 from riskframe.plans import preset as P
-from riskframe.session import materialize
-from riskframe.sources.tables import distinct_applicants, read_table
+from riskframe.session import materialize, table_path
+from riskframe.sources.store import current_version, read_bucketed, replace_table, write_version
+from riskframe.sources.tables import delivery_fingerprint, distinct_applicants, read_table
 
 
 def clean_applications(application: DataFrame) -> DataFrame:
@@ -36,11 +37,17 @@ def build_feature_table(application: DataFrame, bureau: DataFrame,
     flagged when missing and zero-filled; a missing occupation becomes
     ``Not Provided``; car age is NULL for applicants without a car.
     """
-    apps = clean_applications(application)
-    bureau_rollup = history.bureau_rollup(bureau.select(
-        P.KEY, "CREDIT_ACTIVE", "AMT_CREDIT_MAX_OVERDUE", "AMT_CREDIT_SUM_DEBT"))
-    previous_rollup = history.previous_counts(previous.select(
-        P.KEY, "NAME_CONTRACT_TYPE", "NAME_CONTRACT_STATUS"))
+    return attach_history(clean_applications(application), *history_rollups(bureau, previous))
+
+
+def history_rollups(bureau: DataFrame, previous: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both history tables as one row per applicant."""
+    return (history.bureau_rollup(bureau.select(P.KEY, "CREDIT_ACTIVE", "AMT_CREDIT_MAX_OVERDUE", "AMT_CREDIT_SUM_DEBT")),
+            history.previous_counts(previous.select(P.KEY, "NAME_CONTRACT_TYPE", "NAME_CONTRACT_STATUS")))
+
+
+def attach_history(apps: DataFrame, bureau_rollup: DataFrame, previous_rollup: DataFrame) -> DataFrame:
+    """The feature table from cleaned applications and the history rollups, all keyed by applicant."""
     out = history.attach_rollup(apps, bureau_rollup, "bur_has_history")
     out = history.attach_rollup(out, previous_rollup, "prev_has_history")
 
@@ -65,6 +72,34 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+APPLICANT_TABLES = ("clean_applications", "bureau_rollup", "previous_counts")
+
+
+def store_by_applicant(spark: SparkSession, data_dir: str, buckets: int) -> str:
+    """Store cleaned applications and history rollups in buckets by applicant; returns their folder.
+
+    History is rolled up first, so an applicant with a large share of its rows
+    takes one row of one bucket. Tables of an unchanged delivery are kept.
+    """
+    sources = ("application", "bureau", "previous_application")
+    folder = table_path(spark, f"by_applicant/{delivery_fingerprint(spark, data_dir, sources)}-{buckets}")
+    application, bureau, previous = (read_table(spark, data_dir, n) for n in sources)
+    made = (clean_applications(application), *history_rollups(bureau, previous))
+    for name, table in zip(APPLICANT_TABLES, made):
+        if current_version(spark, f"{folder}/{name}") is None:
+            write_version(table, f"{folder}/{name}", bucket_by=P.KEY, buckets=buckets)
+    return folder
+
+
+def feature_table_from_buckets(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """The feature table, joined bucket by bucket from stored tables without exchanging any row.
+
+    ``buckets`` defaults to the session's shuffle partitions.
+    """
+    folder = store_by_applicant(spark, data_dir, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return attach_history(*(read_bucketed(spark, f"{folder}/{name}", P.KEY) for name in APPLICANT_TABLES))
+
+
 def prepare_model_table(features: DataFrame, medians: Mapping[str, float | None] | None = None) -> DataFrame:
     """Cut the feature table to the 36 model features and clean them.
 
@@ -95,7 +130,6 @@ def training_medians(spark: SparkSession, data_dir: str) -> dict[str, float | No
 
 def prepare_model_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model table from the raw tables and store it, replacing the previous one."""
-    from riskframe.sources.store import replace_table
     return replace_table(model_table(spark, data_dir), "model_table")
 
 
