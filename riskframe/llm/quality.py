@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import math
-import random
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.text import pieces
+from riskframe.session import materialize
 
-# Labelled documents that a model is fitted on, per label, and characters read of each.
+# Labelled documents that a model is fitted on, and parts of them that a dictionary is made of, per label.
 SAMPLE_DOCS = 4000
-SAMPLE_CHARS = 20_000
+DICTIONARY_PARTS = 8000
 DICTIONARY_BYTES = 112_640
 # Texts are compressed in parts, so that the dictionary matters along the whole text.
 PART_BYTES = 512
@@ -26,12 +27,10 @@ def _parts(text: str) -> list[bytes]:
     return [data[i:i + PART_BYTES] for i in range(0, len(data), PART_BYTES)]
 
 
-def _dictionary(texts: list[str], seed: int = 3) -> bytes:
-    """A zstandard dictionary of the texts; of few texts, their plain content."""
-    parts = [p for t in texts for p in _parts(t)]
-    random.Random(seed).shuffle(parts)
+def _dictionary(parts: list[bytes]) -> bytes:
+    """A zstandard dictionary of the parts; of few parts, their plain content."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, parts[:8000]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
     except zstandard.ZstdError:
         return b"".join(parts)[:DICTIONARY_BYTES]
 
@@ -66,30 +65,62 @@ def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return w[0] / scale, w[1]
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict:
+def _spread_parts(batches):
+    """The parts of whole texts, each with a hash that puts them in random order."""
+    for batch in batches:
+        for row in pieces([batch], max_bytes=1):
+            parts = _parts(row.column("text")[0].as_py() or "")
+            order = [xxhash.xxh3_64_intdigest(p) >> 1 for p in parts]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row.column("quality").to_pylist() * len(parts), pa.int64()), pa.array(order, pa.int64()),
+                pa.array(parts, pa.binary())], ["quality", "spread", "part"])
+
+
+def _differences(coders):
+    """A function for ``mapInArrow`` that compresses whole texts with both dictionaries."""
+    def run(batches):
+        good, bad = map(_compressor, coders.value)
+        for batch in pieces(batches):
+            found = [difference(t or "", good, bad) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("quality"), pa.array(found, pa.float64())], ["doc_id", "quality", "x"])
+    return run
+
+
+def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
+        dictionary_parts: int = DICTIONARY_PARTS) -> dict:
     """Dictionaries of good and bad texts, and the calibration of their difference.
 
     ``labels(doc_id, quality)`` marks good texts 1 and bad ones 0. At most
-    ``sample_docs`` of each are read, chosen by the hash of their id: half for
-    the dictionary, half for the calibration, which weighs them by how often
-    each label occurs.
+    ``sample_docs`` of each are used, chosen by the hash of their id. Half of
+    them give the dictionary: ``dictionary_parts`` parts of 512 bytes, drawn
+    from all parts of the whole texts. The others are compressed whole for the
+    calibration, which weighs them by how often each label occurs.
+
+    Repeated labels count once, and a document with both labels as one of
+    each. Of rows that repeat a ``doc_id``, the calibration takes the mean.
     """
-    known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
+    known = labels.where("doc_id is not null and quality in (0, 1)").select(
+        F.col("doc_id").cast("long"), F.col("quality").cast("long")).distinct()
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = None
     for label in (0, 1):
-        part = known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+        part = known.where(F.col("quality") == label).orderBy(*order).limit(sample_docs)
         chosen = part if chosen is None else chosen.union(part)
-    rows = (docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").collect())
-    texts = {label: [r["text"] for r in rows if r["quality"] == label] for label in (0, 1)}
-    first = {label: t[:(len(t) + 1) // 2] for label, t in texts.items()}
-    rest = {label: t[(len(t) + 1) // 2:] for label, t in texts.items()}
-    good, bad = _dictionary(first[1]), _dictionary(first[0])
-    coders = _compressor(good), _compressor(bad)
-    x = np.array([difference(t, *coders) for label in (0, 1) for t in rest[label]])
-    y = np.repeat([0.0, 1.0], [len(rest[0]), len(rest[1])])
-    weight = np.concatenate([np.full(len(rest[k]), counts.get(k, 0) / max(len(rest[k]), 1)) for k in (0, 1)])
+    turn = F.row_number().over(Window.partitionBy("quality").orderBy(*order))
+    chosen = chosen.select("doc_id", "quality", (turn % 2 == 1).alias("in_dictionary"))
+    sample = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id"))
+
+    parts = sample.where("in_dictionary").mapInArrow(_spread_parts, "quality long, spread long, part binary")
+    good, bad = (_dictionary([bytes(r["part"]) for r in parts.where(F.col("quality") == label)
+                              .orderBy("spread", "part").limit(dictionary_parts).collect()]) for label in (1, 0))
+    coders = docs.sparkSession.sparkContext.broadcast((good, bad))
+    rest = (sample.where("not in_dictionary").mapInArrow(_differences(coders), "doc_id long, quality long, x double")
+            .groupBy("doc_id", "quality").agg(F.avg("x").alias("x")).orderBy("doc_id", "quality").collect())
+    x, y = np.array([r["x"] for r in rest]), np.array([float(r["quality"]) for r in rest])
+    sizes = {label: max(int((y == label).sum()), 1) for label in (0, 1)}
+    weight = np.array([counts.get(r["quality"], 0) / sizes[r["quality"]] for r in rest])
     slope, intercept = _calibrate(x, y, weight / max(weight.mean(), 1e-9) if len(weight) else weight)
     return {"good": good, "bad": bad, "slope": slope, "intercept": intercept}
 

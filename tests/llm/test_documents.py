@@ -246,6 +246,20 @@ def test_quality_on_held_out_labels(spark, sf01):
     assert (good[:, None] > bad[None, :]).mean() > 0.95
 
 
+def test_quality_learns_from_whole_texts(spark):
+    # Made up for the test: texts differ only after 60,000 equal characters.
+    rng = np.random.default_rng(5)
+    def tail(words):
+        return " ".join(rng.choice(words, 4000))
+    good, bad = ["harvest", "valley", "quiet", "morning", "river"], ["zzkq", "click", "4412", "$$$", "free!!"]
+    start = "the same opening words again " * 2000
+    rows = [(i, start + tail(good if i % 2 else bad)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(24)] * 2, "doc_id long, quality int")
+    scores = {r["doc_id"]: r["score"] for r in quality.score(docs, quality.fit(docs, labels)).collect()}
+    assert min(scores[i] for i in range(25, 40, 2)) > 0.5 > max(scores[i] for i in range(24, 40, 2))
+
+
 def test_odd_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     ranks = byte_bpe.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
