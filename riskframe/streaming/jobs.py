@@ -27,7 +27,7 @@ from riskframe.streaming.changelog import ChangelogTable
 KEY = "SK_ID_CURR"
 
 
-def _digest(text: str) -> str:
+def source_digest(text: str) -> str:
     return hashlib.sha1(text.rstrip("/").encode()).hexdigest()[:16]
 
 
@@ -54,7 +54,7 @@ def run_to_table(spark: SparkSession, name: str, source_id: str, aggregated: Dat
     The stream's progress and state are kept beside the table they belong to,
     so that a later session goes on where this one stops.
     """
-    digest = _digest(source_id)
+    digest = source_digest(source_id)
     sink = ChangelogTable(spark, f"{output_root(spark)}/streams/{name}/{digest}", keys)
     query = (aggregated.writeStream.outputMode("update")
              .foreachBatch(lambda df, batch_id: sink.upsert_batch(df, batch_id))

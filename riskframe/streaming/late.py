@@ -1,67 +1,52 @@
-"""Late arrivals: records whose load stamp is already behind the stream's watermark.
+"""Late arrivals: records whose load stamp the stream's watermark has already passed.
 
-A stream's watermark at any moment is the newest event time seen so far
-minus the allowed delay.  A record is *late* when, at the moment it arrives,
-its stamp is older than that watermark: a windowed aggregation with that
-watermark would drop it.  Arrival order is the delivery order (file
-modification time, file name, row position in the file).
-
-The running maximum over arrival order is computed without ordering the
-whole table in one task: rows are cut into contiguous chunks of the arrival
-order, each chunk's maximum is taken, a running maximum over the (small)
-chunk table gives each chunk the maximum of everything before it, and a
-window partitioned by chunk finishes the job.
+Before each micro-batch the watermark is the newest stamp of all earlier
+batches minus the allowed delay.  A record with an older stamp is *late*: a
+windowed aggregation with that watermark may drop it.  Within a batch no
+record makes another one late, since a watermark only moves between batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from riskframe.sources.schemas import table_schema
-from riskframe.sources.tables import table_location
-
-CHUNK_ROWS = 100_000
-
-
-def with_arrival_order(df: DataFrame) -> DataFrame:
-    """Add ``_file_time, _file, _row``: the delivery order of each stored row."""
-    return df.select("*", F.col("_metadata.file_modification_time").alias("_file_time"),
-                     F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-
-
-def flag_late(rows: DataFrame, stamp: str, allowed_delay_seconds: int,
-              chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Add ``watermark`` (at arrival) and ``is_late`` to rows carrying ``_file_time, _file, _row``."""
-    chunked = rows.withColumn("_chunk", F.floor(F.col("_row") / F.lit(chunk_rows)))
-    chunk_keys = ["_file_time", "_file", "_chunk"]
-    chunk_max = chunked.groupBy(*chunk_keys).agg(F.max(stamp).alias("_chunk_max"))
-    before = Window.orderBy(*chunk_keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_max.select(*chunk_keys, F.max("_chunk_max").over(before).alias("_prior_max"))
-    within = Window.partitionBy(*chunk_keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.col("_prior_max"), F.max(stamp).over(within))
-    watermark = seen - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(allowed_delay_seconds))
-    out = chunked.join(offsets, on=chunk_keys, how="inner").withColumn("watermark", watermark)
-    return out.withColumn("is_late", F.coalesce(F.col(stamp) < F.col("watermark"), F.lit(False)))
-
-
-def late_arrivals_by_day(flagged: DataFrame, table_name: str, stamp: str) -> DataFrame:
-    """Per load day: rows, late rows, late share and the largest lag behind the watermark (hours)."""
-    lag_hours = (F.unix_micros(F.col("watermark").cast("timestamp")) - F.unix_micros(F.col(stamp).cast("timestamp"))) / 3.6e9
-    return flagged.groupBy(F.to_date(stamp).alias("load_day")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("is_late").cast("long").alias("late_rows"),
-        F.max(F.when(F.col("is_late"), lag_hours)).alias("max_lag_hours"),
-    ).select(F.lit(table_name).alias("table_name"), "load_day", "rows", "late_rows",
-             (F.col("late_rows") / F.col("rows")).alias("late_share"), "max_lag_hours")
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def late_arrivals_report(spark: SparkSession, data_dir: str, allowed_delay_seconds: int = 86400) -> DataFrame:
-    """Late bureau and earlier-application records per table and load day (one-day allowed delay)."""
-    parts = []
-    for table in ("bureau", "previous_application"):
-        rows = spark.read.schema(table_schema(table)).parquet(table_location(data_dir, table))
-        ordered = with_arrival_order(rows).select("loaded_at", "_file_time", "_file", "_row")
-        flagged = flag_late(ordered, "loaded_at", allowed_delay_seconds)
-        parts.append(late_arrivals_by_day(flagged, table, "loaded_at"))
-    return parts[0].unionByName(parts[1])
+from riskframe.functions.expressions import safe_ratio
+from riskframe.session import output_root
+from riskframe.streaming.changelog import ChangelogTable
+from riskframe.streaming.jobs import delivery_stream, source_digest
+
+NOTED = ("batch long, load_day date, rows long, late_rows long, newest timestamp_ntz, max_lag_hours double")
+
+
+def late_arrivals_from(spark: SparkSession, source: str, table: str, allowed_delay_seconds: int = 86400,
+                       max_files: int | None = None, stamp: str = "loaded_at") -> DataFrame:
+    """Follow a table's delivery stream, and report its late records per load day.
+
+    Each batch adds its counts per day, from which the next one's watermark
+    follows, so a later run goes on where this one stops.
+    """
+    digest = source_digest(source)
+    sink = ChangelogTable(spark, f"{output_root(spark)}/streams/late_{table}/{digest}", ["batch", "load_day"])
+    schema = spark.createDataFrame([], NOTED).schema
+
+    def note(rows: DataFrame, batch_id: int) -> None:
+        newest = sink.current(schema).where(F.col("batch") < batch_id).agg(F.max("newest")).first()[0]
+        mark = newest - dt.timedelta(seconds=allowed_delay_seconds) if newest else None
+        watermark = F.lit(str(mark) if mark else None).cast("timestamp_ntz")
+        lag = F.timestamp_diff("SECOND", F.col(stamp), watermark) / 3600
+        late = F.coalesce(F.col(stamp) < watermark, F.lit(False))
+        sink.upsert_batch(rows.groupBy(F.to_date(stamp).alias("load_day")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"), F.max(stamp).alias("newest"),
+            F.max(F.when(late, lag)).alias("max_lag_hours"),
+        ).select(F.lit(batch_id).cast("long").alias("batch"), "*"), batch_id)
+
+    (delivery_stream(spark, source, table, max_files).select(stamp).writeStream.foreachBatch(note)
+     .option("checkpointLocation", f"{sink.root}/_progress").trigger(availableNow=True)
+     .queryName(f"late_{table}_{digest}").start().awaitTermination())
+    return sink.current(schema).groupBy("load_day").agg(
+        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"), F.max("max_lag_hours").alias("max_lag_hours"),
+    ).select(F.lit(table).alias("table_name"), "load_day", "rows", "late_rows",
+             safe_ratio(F.col("late_rows"), F.col("rows")).alias("late_share"), "max_lag_hours")

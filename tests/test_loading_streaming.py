@@ -1,5 +1,6 @@
 """Loading, CSV export, current versions, streams and late arrivals."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,7 +12,7 @@ from riskframe.plans import history_reports as H
 from riskframe.plans import loading as L
 from riskframe.streaming import jobs as S
 from riskframe.streaming import late
-from tests.oracle import assert_same_rows, duckdb_result
+from tests.oracle import assert_same_rows
 
 CASES = [
     (L.load_raw_tables, L.LOAD_RAW_TABLES_SQL),
@@ -71,7 +72,7 @@ def test_stream_goes_on_after_a_stop_before_its_own_commit(spark, sf01):
     from riskframe.session import output_root
     folder = _split_delivery(f"{sf01}/bureau.parquet", 2)
     S.stream_bureau_rollup_from(spark, folder, max_files=1)
-    root = f"{output_root(spark).removeprefix('file:')}/streams/bureau_rollup/{S._digest(folder)}/_progress/commits"
+    root = f"{output_root(spark).removeprefix('file:')}/streams/bureau_rollup/{S.source_digest(folder)}/_progress/commits"
     for name in ("1", ".1.crc"):  # the result is stored, but the stream doesn't know
         os.remove(f"{root}/{name}")
     assert_same_rows(S.stream_bureau_rollup_from(spark, folder, max_files=1), H.BUREAU_HISTORY_ROLLUP_SQL, sf01)
@@ -85,20 +86,18 @@ def test_csv_export_round_trip(spark, sf01):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, source.collect()))
 
 
-def test_late_arrivals_flags_rows_behind_watermark(spark, sf01):
-    rep = late.late_arrivals_report(spark, sf01).toPandas()
-    assert set(rep.table_name) == {"bureau", "previous_application"}
-    total = duckdb_result("SELECT count(*) AS n FROM bureau", sf01).n[0]
-    assert rep[rep.table_name == "bureau"].rows.sum() == total
-    assert (rep.late_rows <= rep.rows).all() and rep.late_rows.sum() > 0
+def test_late_records_of_three_batches(spark):
+    folder = tempfile.mkdtemp(prefix="late-")
 
+    def deliver(*days):
+        rows = spark.createDataFrame([(dt.datetime(2026, 1, d, 12),) for d in days], "loaded_at timestamp_ntz")
+        rows.write.mode("append").parquet(folder)
+        return {r.load_day.day: (r.rows, r.late_rows, r.max_lag_hours)
+                for r in late.late_arrivals_from(spark, folder, "bureau").collect()}
 
-def test_late_flag_small_case(spark):
-    import datetime as dt
-    base = dt.datetime(2026, 1, 1)
-    stamps = [base, base + dt.timedelta(days=3), base + dt.timedelta(days=1), base + dt.timedelta(days=2, hours=12),
-              base + dt.timedelta(days=4)]
-    rows = spark.createDataFrame([(0, "f", i, s) for i, s in enumerate(stamps)],
-                                 "_file_time long, _file string, _row long, loaded_at timestamp_ntz")
-    flags = [r.is_late for r in late.flag_late(rows, "loaded_at", 86400, chunk_rows=2).orderBy("_row").collect()]
-    assert flags == [False, False, True, False, False]
+    # Days 1 and 9 come together: nothing is late yet.
+    assert deliver(1, 9, 2) == {1: (1, 0, None), 2: (1, 0, None), 9: (1, 0, None)}
+    # The watermark stands at day 8: day 7 is late by 24 hours, day 8 isn't; day 20 moves it for later batches only.
+    second = deliver(7, 8, 20, 9)
+    assert second == {1: (1, 0, None), 2: (1, 0, None), 7: (1, 1, 24.0), 8: (1, 0, None), 9: (2, 0, None), 20: (1, 0, None)}
+    assert deliver(9, 19) == second | {9: (3, 1, 240.0), 19: (1, 0, None)}
