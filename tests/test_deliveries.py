@@ -65,6 +65,17 @@ def test_a_new_delivery_needs_no_old_rows(spark, sf001):
     assert set(D.running_profile(D.add_deliveries(rows, table_path(spark, "in_turn"), columns)).collect()) == set(both)
 
 
+def test_medians_of_earlier_deliveries_stay(spark):
+    # Sketches of this size are merged by chance, so a second merge would give other medians.
+    rows = spark.range(60_000).selectExpr(
+        "id * 1.0D AS v", "timestamp_ntz'2026-01-10 00:00:00' + make_dt_interval(id div 20000 * 31) AS loaded_at")
+    root = table_path(spark, "medians")
+    before = set(D.running_profile(D.add_deliveries(rows.where("v < 40000"), root, ["v"])).collect())
+    after = D.running_profile(D.add_deliveries(rows, root, ["v"])).collect()
+    assert len(before) == 2 and before < set(after)
+    assert all(abs(r.median_so_far / r.distinct_so_far - 0.5) < 0.06 for r in after)
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
 def test_ordered_levels_match_sql(spark, folder, request):
     data = request.getfixturevalue(folder)
