@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskframe.operators import modeling as MD
@@ -47,6 +48,21 @@ def test_logistic_balanced_fit(spark, sf01):
     assert abs((w * train.probability).sum() / w.sum() - 0.5) < 0.03
 
 
+def observe_some_rows(spark):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 5}
+
+
+def test_logistic_model_scores_in_a_session_that_observed_rows(spark):
+    observe_some_rows(spark)
+    rows = spark.range(60).selectExpr("id AS SK_ID_CURR", "CAST(id % 3 = 0 AS DOUBLE) AS TARGET", "id % 3 AS x", "1D AS weight")
+    pre = MD.fit_preprocessor(rows, ["x"], [], [])
+    model = MD.fit_logistic(MD.logistic_estimator(1.0, "l2", 60.0), MD.logistic_inputs(pre, rows, ["TARGET", "weight"]))
+    scores = {r.TARGET: r.score for r in T.score_logistic(pre, model, rows, ["TARGET"]).where("x < 2").collect()}
+    assert 0 < scores[0.0] < 0.5 < scores[1.0] < 1
+
+
 def test_logistic_matches_newton_solve(spark):
     # Small made-up design: balanced L2 logistic regression solved by Newton's method in NumPy.
     rng = np.random.default_rng(3)
