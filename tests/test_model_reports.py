@@ -98,6 +98,18 @@ def test_truncated_margin_equals_shorter_fit(spark, sf001):
     assert np.allclose(pdf.a, pdf.b, atol=1e-12)
 
 
+def test_search_scores_in_a_session_that_observed_rows(spark):
+    observe_some_rows(spark)
+    features = {c: "id % 7" for c in P.NUMERIC_FEATURES} | {c: "id % 2" for c in P.FLAG_FEATURES} | {
+        c: "IF(id % 4 = 1, 'a', 'b')" for c in P.STRING_FEATURES}
+    frame = spark.range(100).selectExpr(
+        "id AS SK_ID_CURR", "CAST(id % 3 = 0 AS BIGINT) AS TARGET", "'train' AS split", "CAST(id % 5 AS INT) AS fold",
+        *[f"{e} AS {c}" for c, e in features.items()])
+    table, held_out = T.logistic_search(frame, {"C": [1.0], "penalty": ["l2"]}, 5)
+    assert held_out.select(P.KEY).distinct().count() == held_out.count() == 100
+    assert 0 <= table.first()["mean_auc"] <= 1
+
+
 def test_small_training_run_round_trip(spark, sf001):
     run = T.train_logistic_run(spark, sf001, {"C": [1.0], "penalty": ["l1", "l2"]})
     search = run.table("search").toPandas()
