@@ -3,6 +3,7 @@
 import shutil
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskframe.plans import preset as P
@@ -13,6 +14,8 @@ from tests.oracle import duckdb_result
 
 @pytest.fixture(scope="module")
 def result(spark, sf01):
+    # Jobs that count the rows they write observe them too; models must still score afterwards.
+    spark.range(5).observe(Observation(), F.count("*").alias("n")).collect()
     return R.retrain_without_later_knowledge(spark, sf01).toPandas().sort_values(P.KEY, ignore_index=True)
 
 
