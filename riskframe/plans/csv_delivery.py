@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from riskframe.sources.store import replace_table
 NULL_MARK = "null"
 READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": NULL_MARK, "emptyValue": "",
                 "mode": "FAILFAST"}
+# So many tables are loaded at once; the last tasks of one then leave no cores idle.
+TABLES_AT_ONCE = 4
 
 # What a value can be read as, one bit each; the bits of a column tell its type.
 FLAG, INTEGER, NUMBER, TIME, TEXT = 1, 2, 4, 8, 16
@@ -81,11 +84,14 @@ def load_csv_delivery(spark: SparkSession, folder: str) -> DataFrame:
     is read by one task; large tables should come as folders of part files.
     Returns one row per table and column.
     """
-    reports = []
-    for name, path in delivered_tables(spark, folder).items():
+    def load(table: tuple[str, str]) -> DataFrame:
+        name, path = table
         text = spark.read.options(**READ_OPTIONS).csv(path)
         types = infer_types(text)
-        reports.append(column_report(replace_table(typed(text, types), f"csv/{name}"), name, types))
+        return column_report(replace_table(typed(text, types), f"csv/{name}"), name, types)
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        reports = list(pool.map(load, delivered_tables(spark, folder).items()))
     if not reports:
         raise FileNotFoundError(f"no CSV files in {folder}")
     return reduce(DataFrame.unionByName, reports)
