@@ -86,6 +86,11 @@ def test_logistic_matches_newton_solve(spark):
     assert model.intercept == pytest.approx(beta[3], abs=1e-3)
 
 
+@pytest.mark.parametrize("rows,tasks", [(0, 1), (15_000, 1), (250_000, 3), (1_500_000, 12), (9_000_000, 12), (30_000_000, 24)])
+def test_fits_use_whole_waves_of_tasks(rows, tasks):
+    assert T.fitting_tasks(rows, cores=12) == tasks
+
+
 def test_truncated_margin_equals_shorter_fit(spark, sf001):
     frame = T.modelling_frame(spark, sf001)
     train = frame.where(F.col("split") == "train")
