@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import functools
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from riskframe.llm.text import pieces, split_words
 from riskframe.llm.vocabulary import packed, spread, unpacked
@@ -22,46 +25,87 @@ END_ID = 1
 GROUP_PIECES = 5_000
 # Sequences that are emptier than this are packed again, with those of other groups.
 FULL_SHARE = 0.99
-# Text bytes that a task tokenises at once, and words that it remembers.
+# Text bytes that a task tokenises at once, and parts of words that a Python process remembers.
 BATCH_BYTES = 8 << 20
-MAX_KNOWN_WORDS = 2_000_000
+MAX_KNOWN_PARTS = 2_000_000
+# Latin letters, digits and signs that no normalisation changes, but for their case.
+PLAIN_WORD = r"^[!-~\x{A1}-\x{12F}\x{131}-\x{24F}]*$"
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACED = f"{PIECES}, sequence_id long, offset long"
 
 
 class WordEncoder:
-    """Token ids of texts, for a tokenizer that drops white space: each word is encoded once per task."""
+    """Token ids of texts, for a tokenizer that drops white space and marks the end of words.
+
+    Plain words are cut as the tokenizer would: into runs of letters, digits
+    and signs, in lower case. Many words share those parts, and each of them is
+    encoded once. Words with other characters are left to the tokenizer.
+    """
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.coder = Tokenizer.from_str(model)
         self.coder.encode_special_tokens = True
+        settings = json.loads(model)
+        self.pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        # The same merges, for parts that need no further change.
+        self.part_coder = Tokenizer(self.coder.model)
+        self.part_coder.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.is_last = np.zeros(self.coder.get_vocab_size(), bool)
+        suffix = settings["model"]["end_of_word_suffix"]
+        self.is_last[[i for token, i in settings["model"]["vocab"].items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = [e.ids for at in range(0, len(words), 10_000)
-                   for e in self.coder.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False)]
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(sizes)]
-        self.ids = np.r_[self.ids, np.fromiter((i for x in encoded for i in x), "<u4", int(sizes.sum()))]
+    def _add(self, parts: pa.Array, encoded: list[list[int]], sizes: np.ndarray | None = None) -> None:
+        ids = np.concatenate([np.empty(0, "<u4"), *(np.array(x, "<u4") for x in encoded)])
+        if sizes is None:
+            sizes = np.diff(np.flatnonzero(self.is_last[ids]) + 1, prepend=0)
+        self.known = pa.concat_arrays([self.known, parts])
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def _learn(self, parts: pa.Array) -> None:
+        plain = pc.match_substring_regex(parts, PLAIN_WORD)
+        common, others = parts.filter(plain), parts.filter(pc.invert(plain))
+        lines = pa.ListArray.from_arrays(pa.array([*range(0, len(common), 1_000), len(common)], pa.int32()), common)
+        joined = pc.binary_join(lines, " ").to_pylist()
+        self._add(common, [e.ids for e in self.part_coder.encode_batch_fast(joined, add_special_tokens=False)])
+        for at in range(0, len(others), 10_000):
+            some = others.slice(at, 10_000)
+            encoded = [e.ids for e in self.coder.encode_batch_fast(some.to_pylist(), add_special_tokens=False)]
+            self._add(some, encoded, np.array([len(x) for x in encoded], np.int64))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_pylist()
-        if len(self.numbers) + len(vocabulary) > MAX_KNOWN_WORDS:
+        cut = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), self.pattern, r"\0 ")
+        plain = pc.match_substring_regex(words.vocabulary, PLAIN_WORD)
+        parts = split_words(pc.if_else(plain, cut, words.vocabulary))
+        if len(self.known) + len(parts.vocabulary) > MAX_KNOWN_PARTS:
             self._forget()
-        self._learn([w for w in vocabulary if w not in self.numbers])
-        number = np.fromiter((self.numbers[w] for w in vocabulary), np.int64, len(vocabulary))[words.codes]
+        number = pc.index_in(parts.vocabulary, self.known)
+        if number.null_count:
+            self._learn(parts.vocabulary.filter(number.is_null()))
+            number = pc.index_in(parts.vocabulary, self.known)
+        number = number.to_numpy(zero_copy_only=False).astype(np.int64)[parts.codes]
         sizes = self.ends[number + 1] - self.ends[number]
+        ids = self.ids[spread(self.ends[number], sizes)]
+        word_ends = np.r_[0, np.cumsum(sizes)][parts.starts]
+        sizes = np.diff(word_ends)[words.codes]
         ends = np.r_[0, np.cumsum(sizes)][words.starts[1:]]
-        return self.ids[spread(self.ends[number], sizes)], ends
+        return ids[spread(word_ends[words.codes], sizes)], ends
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(model: str) -> WordEncoder:
+    """The encoder of this Python process: tasks that follow each other in it share what was encoded."""
+    return WordEncoder(model)
 
 
 def _cut(doc_ids: list, ids: np.ndarray, ends: np.ndarray, capacity: int, end_id: int) -> Iterator[tuple]:
@@ -238,7 +282,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def tokenise_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held = WordEncoder(model.value), []
+        encoder, held = word_encoder(model.value), []
         first = TaskContext.get().partitionId() << 32
         for part in pieces(batches, max_bytes=BATCH_BYTES):
             held += _cut(part.column("doc_id").to_pylist(), *encoder.encode(part.column("text")), capacity, end_id)

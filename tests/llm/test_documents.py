@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -159,6 +160,22 @@ def test_packing(docs, texts):
     assert len(sequences) <= -(-sum(r["length"] for r in rows) // 4096) + 1
 
 
+def test_words_share_encoded_parts():
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        model = file.read()
+    coder = Tokenizer.from_str(model)
+    coder.encode_special_tokens = True
+    chars = [chr(c) for c in (*range(0x250), 0x301, 0x3A3, 0x2028, 0x2C65, 0x4E2D, 0xFB01, 0x1F600)]
+    texts = [None, "", "It's ''s we'RE </w> a</w>b", *chars, *(f"x{c}Y 1{c}'s e{c}" for c in chars)]
+    encoder = packing.WordEncoder(model)
+    ids, ends = encoder.encode(pa.array(texts))
+    for text, start, end in zip(texts, [0, *ends], ends):
+        assert ids[start:end].tolist() == coder.encode(text or "", add_special_tokens=False).ids
+    encoder = packing.WordEncoder(model)
+    encoder.encode(pa.array(["Word word, (word) WORD. word's", "'word'"]))
+    assert sorted(encoder.known.to_pylist()) == ["'", "'s", "(", ")", ",", ".", "word"]
+
+
 def test_packing_plan_has_checksums(docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     plan = packing.packing_plan(docs.sparkSession, str(tmp_path))
