@@ -63,6 +63,8 @@ def test_a_new_delivery_needs_no_old_rows(spark, sf001):
     assert exact(both) == exact(at_once)
     # Rows that are known already add nothing.
     assert set(D.running_profile(D.add_deliveries(rows, table_path(spark, "in_turn"), columns)).collect()) == set(both)
+    # Cached rows would stand in the plans of later queries over the same table.
+    rows.unpersist()
 
 
 def test_medians_of_earlier_deliveries_stay(spark):
